@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.operators.cleaning import clean_comments as _clean_comments
 from threadlens.operators.cleaning import clean_stories as _clean_stories
-from threadlens.plans import foundations, reports
+from threadlens.plans import extracts, foundations, reports, suites
 from threadlens.plans.reports import Report
 from threadlens.session import fresh_folder
-from threadlens.sources.sinks import write_report
-from threadlens.sources.tables import read_comments, read_stories
+from threadlens.sources.extracts import load_pair_extract as load_pair_lines
+from threadlens.sources.extracts import load_story_extract as load_story_lines
+from threadlens.sources.extracts import quarantine_extract_lines as quarantine_lines
+from threadlens.sources.sinks import write_jsonl, write_jsonl_batches, write_report
+from threadlens.sources.tables import read_comments, read_lines, read_stories
 
 
 def _saved(spark: SparkSession, report: Report, result: DataFrame, fmt: str = "json") -> DataFrame:
@@ -165,3 +168,104 @@ def comment_trigram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_mean_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean story score by posting hour, weighted by clean direct comments."""
     return reports.hourly_mean_score(read_stories(spark, data_dir), read_comments(spark, data_dir))
+
+
+# --------------------------------------------------------- samples, extracts
+
+def _exported(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as a JSON Lines folder and return them as read back."""
+    path = write_jsonl(rows, fresh_folder(spark, name))
+    return spark.read.schema(rows.schema).json(path)
+
+
+def sample_stories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reproducible 10% row sample of stories keyed on id."""
+    return extracts.sample_stories(read_stories(spark, data_dir))
+
+
+def sample_story_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reproducible 50% sample of story id blocks of 1000."""
+    return extracts.sample_story_blocks(read_stories(spark, data_dir))
+
+
+def extract_stories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export block- and row-sampled clean stories as JSON Lines."""
+    return _exported(spark, "extract_stories", extracts.extract_stories(read_stories(spark, data_dir)))
+
+
+def extract_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export sampled story-comment pairs as JSON Lines."""
+    rows = extracts.extract_pairs(read_stories(spark, data_dir), read_comments(spark, data_dir))
+    return _exported(spark, "extract_pairs", rows)
+
+
+def extract_pairs_batched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export sampled pairs in numbered JSON Lines batches of exactly 5,000 rows."""
+    rows = extracts.extract_pairs(read_stories(spark, data_dir), read_comments(spark, data_dir),
+                                  block_fraction=0.2)
+    return write_jsonl_batches(rows, fresh_folder(spark, "extract_pairs_batched"), "id_1", 5000)
+
+
+def extract_items_independent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export sampled stories and comments on an independently sampled story set as items."""
+    rows = extracts.extract_items_independent(read_stories(spark, data_dir),
+                                              read_comments(spark, data_dir))
+    return _exported(spark, "extract_items_independent", rows)
+
+
+def extract_items_linked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export sampled stories and the sampled comments on exactly those stories as items."""
+    rows = extracts.extract_items_linked(read_stories(spark, data_dir),
+                                         read_comments(spark, data_dir))
+    return _exported(spark, "extract_items_linked", rows)
+
+
+def preview_stories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 20-row look at the raw stories table."""
+    return extracts.preview_stories(read_stories(spark, data_dir))
+
+
+def preview_live_stories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 1,000-row look at live, titled stories."""
+    return extracts.preview_live_stories(read_stories(spark, data_dir))
+
+
+# ------------------------------------------------------ extract files, suites
+
+def load_story_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of the valid story extract lines."""
+    return load_story_lines(read_lines(spark, data_dir, "story_lines"))
+
+
+def load_pair_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of the valid pair export lines, with their batch number."""
+    return load_pair_lines(read_lines(spark, data_dir, "pair_lines"))
+
+
+def quarantine_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invalid lines of both extract tables, verbatim."""
+    return quarantine_lines(read_lines(spark, data_dir, "story_lines"),
+                            read_lines(spark, data_dir, "pair_lines"))
+
+
+def story_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the story extract and save all twelve story reports under a fresh output folder."""
+    root = fresh_folder(spark, "story_report_suite")
+    return suites.story_report_suite(read_lines(spark, data_dir, "story_lines"), root)
+
+
+def comment_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the pair export and save the three comment reports under a fresh output folder."""
+    root = fresh_folder(spark, "comment_report_suite")
+    return suites.comment_report_suite(read_lines(spark, data_dir, "pair_lines"), root)
+
+
+def extract_hourly_mean_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean story score by posting hour over the pair export lines."""
+    return suites.extract_hourly_mean_score(read_lines(spark, data_dir, "pair_lines"))
+
+
+def score_growth_since_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score growth of each exported story between the extract and the stories table."""
+    return suites.score_growth_since_extract(read_lines(spark, data_dir, "story_lines"),
+                                             read_stories(spark, data_dir))

@@ -44,6 +44,44 @@ def _trigrams(expr: str) -> str:
             f"lambda i: ({t})[i] || ' ' || ({t})[i + 1] || ' ' || ({t})[i + 2]) ELSE [] END)")
 
 
+def _passes(args: str) -> str:
+    key, fraction, salt = [a.strip() for a in args.split(",")]
+    limit = int(float(fraction) * 2**32)
+    return (f"(('0x' || substr(md5('{salt}:' || ({key})::VARCHAR), 1, 8))::BIGINT < {limit})")
+
+
+def _json_fields(args: str) -> str:
+    kind = args.strip()
+    keys = _STORY_KEYS if kind == "story" else _STORY_KEYS + _COMMENT_KEYS
+    checks = []
+    for key, kind_ in keys:
+        allowed = {"int": "('BIGINT', 'UBIGINT')", "str": "('VARCHAR')", "bool": "('BOOLEAN')"}[kind_]
+        checks.append(f"coalesce(json_type(line, '$.{key}') IN ('NULL', {allowed[1:-1]}), true)")
+    shape = "json_valid(line) AND regexp_matches(line, '^\\s*\\{[\\s\\S]*\\}\\s*$')"
+    return f"(CASE WHEN {shape} THEN ({' AND '.join(checks)}) ELSE false END)"
+
+
+def _json_values(args: str) -> str:
+    kind = args.strip()
+    keys = _STORY_KEYS if kind == "story" else _STORY_KEYS + _COMMENT_KEYS
+    cast = {"int": "BIGINT", "str": "VARCHAR", "bool": "BOOLEAN"}
+    cols = []
+    for key, kind_ in keys:
+        if kind_ == "str":
+            cols.append(f"json_extract_string(line, '$.{key}') AS \"{key}\"")
+        else:
+            cols.append(f"(json_extract_string(line, '$.{key}'))::{cast[kind_]} AS \"{key}\"")
+    return ", ".join(cols)
+
+
+_STORY_KEYS = [("id", "int"), ("by", "str"), ("score", "int"), ("time", "int"), ("title", "str"),
+               ("url", "str"), ("text", "str"), ("deleted", "bool"), ("dead", "bool"),
+               ("descendants", "int"), ("author", "str")]
+_COMMENT_KEYS = [("id_1", "int"), ("by_1", "str"), ("ranking", "int"), ("time_1", "int"),
+                 ("text_1", "str"), ("parent", "int"), ("deleted_1", "bool"), ("dead_1", "bool"),
+                 ("author_1", "str")]
+
+
 def _stop_words() -> str:
     return "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in default_stop_words()) + "]"
 
@@ -70,6 +108,12 @@ def sql_text(name: str) -> str:
             return STATS
         if key == "stop_words":
             return _stop_words()
+        if key == "passes":
+            return _passes(arg)
+        if key == "json_valid":
+            return _json_fields(arg)
+        if key == "json_values":
+            return _json_values(arg)
         return "(" + sql_text(key).strip().rstrip(";") + ")"
 
     return _PLACEHOLDER.sub(expand, _raw(name))

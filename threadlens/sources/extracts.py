@@ -30,7 +30,9 @@ _OBJECT_LINE = r"^\s*\{[\s\S]*\}\s*$"
 
 
 def _json_path(key: str) -> str:
-    return "$['" + key.replace("'", "\\'") + "']"
+    if not key.replace("_", "").isalnum():
+        raise ValueError(f"unsupported key name: {key!r}")
+    return "$." + key
 
 
 def _field_type(key: str) -> Column:
