@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.operators.cleaning import clean_comments as _clean_comments
 from threadlens.operators.cleaning import clean_stories as _clean_stories
-from threadlens.plans import extracts, foundations, reports, suites
+from threadlens.plans import extracts, foundations, reports, suites, trends
 from threadlens.plans.reports import Report
 from threadlens.session import fresh_folder
 from threadlens.sources.extracts import load_pair_extract as load_pair_lines
@@ -269,3 +269,69 @@ def score_growth_since_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score growth of each exported story between the extract and the stories table."""
     return suites.score_growth_since_extract(read_lines(spark, data_dir, "story_lines"),
                                              read_stories(spark, data_dir))
+
+
+# ------------------------------------------------------------ more analyses
+
+def word_year_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the score that goes with each title word changes from year to year."""
+    return trends.word_year_scores(read_stories(spark, data_dir))
+
+
+def domain_year_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score statistics per link domain and year."""
+    return trends.domain_year_scores(read_stories(spark, data_dir))
+
+
+def domain_score_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of each domain's stories over the score ranges."""
+    return trends.domain_score_buckets(read_stories(spark, data_dir))
+
+
+def author_domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score statistics per story author and link domain."""
+    return trends.author_domain_scores(read_stories(spark, data_dir))
+
+
+def commenter_author_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who comments directly on whose stories."""
+    return trends.commenter_author_pairs(read_stories(spark, data_dir),
+                                         read_comments(spark, data_dir))
+
+
+def top_title_words_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most used non-stop title words of each year."""
+    return trends.top_title_words_per_year(read_stories(spark, data_dir))
+
+
+def top_domains_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most linked domains of each calendar month."""
+    return trends.top_domains_per_month(read_stories(spark, data_dir))
+
+
+def all_text_trigram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score statistics per phrase over titles, bodies and direct comments together."""
+    return trends.all_text_trigram_scores(read_stories(spark, data_dir),
+                                          read_comments(spark, data_dir))
+
+
+def direct_comment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean story's clean direct comments next to its stored comment count."""
+    return trends.direct_comment_counts(read_stories(spark, data_dir),
+                                        read_comments(spark, data_dir))
+
+
+def first_comment_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast stories in each score range get their first direct comment."""
+    return trends.first_comment_delay(read_stories(spark, data_dir),
+                                      read_comments(spark, data_dir))
+
+
+def date_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Story count and score statistics per calendar date."""
+    return trends.date_scores(read_stories(spark, data_dir))
+
+
+def weekday_hour_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score statistics per weekday and hour of posting."""
+    return trends.weekday_hour_scores(read_stories(spark, data_dir))
