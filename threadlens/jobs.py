@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.operators.cleaning import clean_comments as _clean_comments
 from threadlens.operators.cleaning import clean_stories as _clean_stories
-from threadlens.plans import extracts, foundations, reports, suites, trends
+from threadlens.plans import extracts, foundations, reports, suites, threads, trends
 from threadlens.plans.reports import Report
 from threadlens.session import fresh_folder
 from threadlens.sources.extracts import load_pair_extract as load_pair_lines
@@ -335,3 +335,21 @@ def date_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekday_hour_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score statistics per weekday and hour of posting."""
     return trends.weekday_hour_scores(read_stories(spark, data_dir))
+
+
+# -------------------------------------------------------------- whole threads
+
+def comment_root_story(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The story at the root of every comment's thread, and its depth."""
+    return threads.comment_root_story(read_comments(spark, data_dir), read_stories(spark, data_dir))
+
+
+def thread_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and depth of each story's whole comment tree."""
+    return threads.thread_sizes(read_comments(spark, data_dir), read_stories(spark, data_dir))
+
+
+def thread_depth_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score statistics by how deep a story's discussion goes."""
+    return threads.thread_depth_scores(read_comments(spark, data_dir),
+                                       read_stories(spark, data_dir))
