@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.operators.cleaning import clean_comments as _clean_comments
 from threadlens.operators.cleaning import clean_stories as _clean_stories
-from threadlens.plans import extracts, foundations, reports, suites, threads, trends
+from threadlens.plans import approx, extracts, foundations, learning, reports, suites, threads, trends
 from threadlens.plans.reports import Report
 from threadlens.session import fresh_folder
 from threadlens.sources.extracts import load_pair_extract as load_pair_lines
@@ -353,3 +353,42 @@ def thread_depth_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score statistics by how deep a story's discussion goes."""
     return threads.thread_depth_scores(read_comments(spark, data_dir),
                                        read_stories(spark, data_dir))
+
+
+# ------------------------------------------------- approximate and learned
+
+def approx_distinct_commenters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct people commenting directly on each story."""
+    return approx.approx_distinct_commenters(read_stories(spark, data_dir),
+                                             read_comments(spark, data_dir))
+
+
+def approx_domain_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of story score per link domain."""
+    return approx.approx_domain_score_quantiles(read_stories(spark, data_dir))
+
+
+def approx_top_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent title words above a share threshold, with their counts."""
+    return approx.approx_top_title_words(read_stories(spark, data_dir))
+
+
+def approx_monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct people posting stories or comments per month."""
+    return approx.approx_monthly_active_users(read_stories(spark, data_dir),
+                                              read_comments(spark, data_dir))
+
+
+def high_score_title_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of scoring 100 or more for held-out stories, learned from title words."""
+    return learning.high_score_title_classifier(read_stories(spark, data_dir))
+
+
+def title_score_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted log score of held-out stories, learned from title words."""
+    return learning.title_score_regression(read_stories(spark, data_dir))
+
+
+def title_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic of each clean story from the words of its title and body."""
+    return learning.title_topic_clusters(read_stories(spark, data_dir))
