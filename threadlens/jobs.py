@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from threadlens.operators.cleaning import clean_comments as _clean_comments
 from threadlens.operators.cleaning import clean_stories as _clean_stories
 from threadlens.plans import approx, extracts, foundations, learning, reports, suites, threads, trends
+from threadlens import streaming
 from threadlens.plans.reports import Report
-from threadlens.session import fresh_folder
+from threadlens.streaming.jobs import as_glob
+from threadlens.schemas import PAIR_EXTRACT, STORIES
+from threadlens.session import _join, fresh_folder
 from threadlens.sources.extracts import load_pair_extract as load_pair_lines
 from threadlens.sources.extracts import load_story_extract as load_story_lines
 from threadlens.sources.extracts import quarantine_extract_lines as quarantine_lines
 from threadlens.sources.sinks import write_jsonl, write_jsonl_batches, write_report
-from threadlens.sources.tables import read_comments, read_lines, read_stories
+from threadlens.sources.tables import read_comments, read_lines, read_stories, table_path
 
 
 def _saved(spark: SparkSession, report: Report, result: DataFrame, fmt: str = "json") -> DataFrame:
@@ -392,3 +395,69 @@ def title_score_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic of each clean story from the words of its title and body."""
     return learning.title_topic_clusters(read_stories(spark, data_dir))
+
+
+# ------------------------------------------------------------------ streams
+
+def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = fresh_folder(spark, name)
+    return _join(root, "output"), _join(root, "checkpoint")
+
+
+def stream_story_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load stories as they arrive into a table holding each story once."""
+    target, checkpoint = _stream_folders(spark, "stream_story_dedup")
+    source = streaming.read_stream(spark, as_glob(table_path(data_dir, "stories")), "stories")
+    streaming.run_to_end(streaming.start_story_dedup(source, target, checkpoint))
+    return spark.read.schema(STORIES).parquet(target)
+
+
+def stream_pair_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export each arriving clean comment on a clean story as a pair line."""
+    target, checkpoint = _stream_folders(spark, "stream_pair_extract")
+    source = streaming.read_stream(spark, as_glob(table_path(data_dir, "comments")), "comments")
+    query = streaming.start_pair_extract(source, read_stories(spark, data_dir), target, checkpoint)
+    streaming.run_to_end(query)
+    return spark.read.schema(PAIR_EXTRACT).json(target)
+
+
+def stream_hour_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score statistics by posting hour, kept current as stories arrive."""
+    target, checkpoint = _stream_folders(spark, "stream_hour_scores")
+    source = streaming.read_stream(spark, as_glob(table_path(data_dir, "stories")), "stories")
+    streaming.run_to_end(streaming.start_hour_scores(source, target, checkpoint))
+    return reports.HOURS.order(spark.read.parquet(target))
+
+
+def stream_domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score statistics by link domain, kept current as stories arrive."""
+    target, checkpoint = _stream_folders(spark, "stream_domain_scores")
+    source = streaming.read_stream(spark, as_glob(table_path(data_dir, "stories")), "stories")
+    streaming.run_to_end(streaming.start_domain_scores(source, target, checkpoint))
+    return reports.DOMAINS.order(spark.read.parquet(target))
+
+
+def stream_commenter_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commenter report kept current as comments arrive."""
+    target, checkpoint = _stream_folders(spark, "stream_commenter_scores")
+    source = streaming.read_stream(spark, as_glob(table_path(data_dir, "comments")), "comments")
+    query = streaming.start_commenter_scores(source, read_stories(spark, data_dir), target,
+                                             checkpoint)
+    streaming.run_to_end(query)
+    return reports.COMMENTERS.order(spark.read.parquet(target))
+
+
+def stream_daily_comment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily clean comments and distinct commenters, kept current as comments arrive."""
+    target, checkpoint = _stream_folders(spark, "stream_daily_comment_counts")
+    source = streaming.read_stream(spark, as_glob(table_path(data_dir, "comments")), "comments")
+    streaming.run_to_end(streaming.start_daily_comment_counts(source, target, checkpoint))
+    return spark.read.parquet(target)
+
+
+def stream_late_comment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly clean comment counts closed after a two-hour lateness allowance."""
+    target, checkpoint = _stream_folders(spark, "stream_late_comment_counts")
+    source = streaming.read_stream(spark, as_glob(table_path(data_dir, "comments")), "comments")
+    streaming.run_to_end(streaming.start_late_comment_counts(source, target, checkpoint))
+    return spark.read.parquet(target)
