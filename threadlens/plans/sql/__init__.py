@@ -67,10 +67,10 @@ def _json_values(args: str) -> str:
     cast = {"int": "BIGINT", "str": "VARCHAR", "bool": "BOOLEAN"}
     cols = []
     for key, kind_ in keys:
-        if kind_ == "str":
-            cols.append(f"json_extract_string(line, '$.{key}') AS \"{key}\"")
-        else:
-            cols.append(f"(json_extract_string(line, '$.{key}'))::{cast[kind_]} AS \"{key}\"")
+        value = f"json_extract_string(line, '$.{key}')"
+        if kind_ != "str":
+            value = f"({value})::{cast[kind_]}"
+        cols.append(f"(CASE WHEN json_valid(line) THEN {value} END) AS \"{key}\"")
     return ", ".join(cols)
 
 
