@@ -125,3 +125,14 @@ def test_stop_words_are_exact_and_case_sensitive():
     assert len(words) == 499 and len(default_stop_words()) == 500
     assert {"the", "hot", "I", "don't", "TRUE"} <= words
     assert "i" not in words and "true" not in words
+
+
+@pytest.mark.parametrize("text", [
+    "a b c d", "  Rust, rust! spark tips ", "x", "ab cd", "It&#x27;s <p>C++ 11 and more", "",
+    "İx ΟΔΟΣ café2go naïve 12 x² y",
+])
+def test_text_trigrams_equal_token_runs(spark, text):
+    from threadlens.functions.text import text_trigrams
+    row = one_column(spark, [text]).select(text_trigrams("v").alias("a"),
+                                           trigrams(tokens("v")).alias("b")).first()
+    assert row["a"] == row["b"]

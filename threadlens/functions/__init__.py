@@ -9,6 +9,8 @@ from threadlens.functions.text import (
     drop_stop_words,
     explode_trigrams,
     explode_words,
+    normalized,
+    text_trigrams,
     tokens,
     trigrams,
     with_tokens,
@@ -17,6 +19,6 @@ from threadlens.functions.text import (
 __all__ = [
     "BUCKET_LABELS", "DOMAIN_PATTERN", "SCORE_EDGES", "SEPARATOR", "calendar_parts",
     "default_stop_words", "domain", "drop_stop_words", "explode_trigrams", "explode_words",
-    "keep_http_links", "score_bucket", "tokens", "trigrams", "with_calendar", "with_domain",
+    "keep_http_links", "normalized", "score_bucket", "text_trigrams", "tokens", "trigrams", "with_calendar", "with_domain",
     "with_score_bucket", "with_tokens",
 ]

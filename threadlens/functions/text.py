@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 # Characters that do not belong to a token.
 SEPARATOR = r"[^\p{L}\p{Nl}\p{No}_]+"
+# In normalized text (tokens separated by single spaces), each token start
+# followed by two more tokens begins a trigram; the lookahead captures it.
+TRIGRAM_PATTERN = r"(?<![^ ])(?=([^ ]+ [^ ]+ [^ ]+))"
 
 
 @lru_cache(maxsize=1)
@@ -26,15 +29,30 @@ def default_stop_words() -> tuple[str, ...]:
     return tuple(line for line in text.splitlines() if line and not line.startswith("#"))
 
 
+def normalized(column: str | Column) -> Column:
+    """Lower-cased text with every run of separators replaced by one space."""
+    c = F.col(column) if isinstance(column, str) else column
+    return F.lower(F.regexp_replace(c, SEPARATOR, " "))
+
+
 def tokens(column: str | Column) -> Column:
     """Token array of a string column; null stays null, '' gives an empty array."""
-    c = F.col(column) if isinstance(column, str) else column
-    spaced = F.lower(F.regexp_replace(c, SEPARATOR, " "))
-    return F.regexp_extract_all(spaced, F.lit("[^ ]+"), 0)
+    return F.regexp_extract_all(normalized(column), F.lit("[^ ]+"), 0)
+
+
+def text_trigrams(column: str | Column) -> Column:
+    """Every run of three consecutive tokens of a string column, joined by single spaces.
+
+    Built by one regular-expression scan of the normalized text, so it stays
+    in compiled JVM code (no per-element lambda); null stays null.
+    """
+    return F.regexp_extract_all(normalized(column), F.lit(TRIGRAM_PATTERN), 1)
 
 
 def trigrams(token_array: str | Column) -> Column:
-    """Array of every run of three consecutive tokens, joined by single spaces.
+    """Array of every run of three consecutive tokens of a token array, joined by single spaces.
+
+    For text columns prefer :func:`text_trigrams`, which avoids a lambda per element.
 
     Arrays of fewer than three tokens give an empty array (never an index
     error in ANSI mode, since ``sequence`` is only built for size >= 3).
@@ -68,6 +86,6 @@ def drop_stop_words(df: DataFrame, column: str = "word",
     return df.where(~F.col(column).isin(stop))
 
 
-def explode_trigrams(df: DataFrame, token_column: str = "tokens", out: str = "trigram") -> DataFrame:
-    """One row per trigram occurrence; rows with fewer than three tokens vanish."""
-    return df.select("*", F.explode(trigrams(token_column)).alias(out)).drop(token_column)
+def explode_trigrams(df: DataFrame, text_column: str, out: str = "trigram") -> DataFrame:
+    """One row per trigram occurrence of ``text_column``; fewer than three tokens, no rows."""
+    return df.select("*", F.explode(text_trigrams(text_column)).alias(out))

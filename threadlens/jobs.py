@@ -155,7 +155,8 @@ def hour_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commenter_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of the stories each commenter comments on, one observation per comment."""
-    return _pair_report(spark, data_dir, reports.COMMENTERS)
+    result = reports.commenter_scores(read_stories(spark, data_dir), read_comments(spark, data_dir))
+    return _saved(spark, reports.COMMENTERS, result)
 
 
 def comment_word_scores(spark: SparkSession, data_dir: str) -> DataFrame:

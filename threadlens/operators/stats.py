@@ -22,9 +22,25 @@ def _is_integral(df: DataFrame, measure: str) -> bool:
     return isinstance(df.schema[measure].dataType, _INTEGRAL)
 
 
-def stat_aggregates(measure: str, integral: bool = True) -> list[Column]:
-    """Partial aggregate columns: ``_n, _s, _q, max, min`` (integers) or moments (floats)."""
+def stat_aggregates(measure: str, integral: bool = True, weight: str | None = None) -> list[Column]:
+    """Partial aggregate columns: ``_n, _s, _q, max, min`` (integers) or moments (floats).
+
+    With ``weight``, each row stands for ``weight`` observations of its measure
+    (rows pre-aggregated before a join).
+    """
     m = F.col(measure)
+    if weight is not None:
+        if not integral:
+            raise ValueError("weights are supported for integer measures only")
+        d = m.cast("decimal(20,0)")
+        w = F.when(m.isNotNull(), F.col(weight)).cast("decimal(20,0)")
+        return [
+            F.sum(w).cast("long").alias("_n"),
+            F.sum(d * w).cast("decimal(38,0)").alias("_s"),
+            F.sum(d * d * w).cast("decimal(38,0)").alias("_q"),
+            F.max(m).cast("long").alias("max"),
+            F.min(m).cast("long").alias("min"),
+        ]
     if integral:
         d = m.cast("decimal(20,0)")
         return [
@@ -63,21 +79,33 @@ def finish_stats(agg: DataFrame, keys: list[str], integral: bool = True) -> Data
     )
 
 
-def group_stats(df: DataFrame, keys: list[str], measure: str) -> DataFrame:
+def group_stats(df: DataFrame, keys: list[str], measure: str,
+                weight: str | None = None) -> DataFrame:
     """Keys, then mean, population variance, max, min and count of ``measure``.
 
     Rows with a null measure are left out; a null key is a group of its own.
+    ``weight`` names a column of observation counts for pre-aggregated rows.
     """
     integral = _is_integral(df, measure)
     obs = df.where(F.col(measure).isNotNull())
-    agg = obs.groupBy(*keys).agg(*stat_aggregates(measure, integral))
+    agg = obs.groupBy(*keys).agg(*stat_aggregates(measure, integral, weight))
     return finish_stats(agg, keys, integral)
 
 
-def group_mean(df: DataFrame, keys: list[str], measure: str) -> DataFrame:
-    """Keys and the mean of ``measure`` (exact sum over count for integers)."""
+def group_mean(df: DataFrame, keys: list[str], measure: str,
+               weight: str | None = None) -> DataFrame:
+    """Keys and the mean of ``measure`` (exact sum over count for integers).
+
+    ``weight`` names a column of observation counts for pre-aggregated rows.
+    """
     m = F.col(measure)
     obs = df.where(m.isNotNull())
+    if weight is not None:
+        w = F.col(weight).cast("decimal(20,0)")
+        agg = obs.groupBy(*keys).agg(F.sum(m.cast("decimal(20,0)") * w).alias("_s"),
+                                     F.sum(w).alias("_n"))
+        return agg.select(*keys, (F.col("_s").cast("double") / F.col("_n").cast("double"))
+                          .alias("mean"))
     if _is_integral(df, measure):
         agg = obs.groupBy(*keys).agg(F.sum(m.cast("decimal(20,0)")).alias("_s"),
                                      F.count(m).alias("_n"))

@@ -23,8 +23,8 @@ from pyspark.sql import types as T
 from threadlens.functions.buckets import score_bucket
 from threadlens.functions.calendar import calendar_parts
 from threadlens.functions.links import domain, keep_http_links
-from threadlens.functions.text import default_stop_words, tokens, trigrams
-from threadlens.operators.cleaning import clean_stories, keep_nonempty
+from threadlens.functions.text import default_stop_words, text_trigrams, tokens
+from threadlens.operators.cleaning import clean_comments, clean_stories, keep_nonempty
 from threadlens.operators.stats import group_mean, group_stats, order_by_count, order_by_mean
 from threadlens.plans.foundations import story_comment_pairs
 
@@ -103,9 +103,7 @@ def _trigram_observations(text_col: str, skip_empty: bool) -> Callable[[DataFram
     def observe(rows: DataFrame) -> DataFrame:
         src = keep_nonempty(rows, text_col) if skip_empty else rows
         src = src.where(F.col("score").isNotNull())
-        # Tokens get their own column so the tokenizer runs once per row.
-        tok = src.select(tokens(text_col).alias("_tokens"), _score(src))
-        return tok.select(F.explode(trigrams("_tokens")).alias("trigram"), "value")
+        return src.select(F.explode(text_trigrams(text_col)).alias("trigram"), _score(src))
     return observe
 
 
@@ -250,8 +248,25 @@ def hour_scores(stories: DataFrame, zone: str = "UTC") -> DataFrame:
 
 # Comment reports over the warehouse tables (pairs of clean stories and clean comments).
 
+def comments_per_story(comments: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Clean comments counted per parent (and ``by`` columns) before any join.
+
+    The partial aggregate collapses a mega-thread to one row per task, so the
+    join that follows is one row per story (and key) instead of per comment.
+    """
+    keys = ["parent", *(by or [])]
+    return (clean_comments(comments, keys).groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("comments")))
+
+
 def commenter_scores(stories: DataFrame, comments: DataFrame) -> DataFrame:
-    return COMMENTERS.from_tables(stories, comments)
+    """Scores of the stories each commenter comments on, one observation per direct comment."""
+    per = comments_per_story(comments, ["author"])
+    story_rows = clean_stories(stories, ["score"])
+    joined = story_rows.join(per, story_rows["id"] == per["parent"])
+    obs = joined.select(F.col("author").alias("commenter"), F.col("score").alias("value"),
+                        "comments")
+    return COMMENTERS.order(group_stats(obs, ["commenter"], "value", weight="comments"))
 
 
 def comment_word_scores(stories: DataFrame, comments: DataFrame) -> DataFrame:
@@ -270,5 +285,13 @@ def hourly_mean_of_pairs(pairs: DataFrame, zone: str = "UTC") -> DataFrame:
 
 
 def hourly_mean_score(stories: DataFrame, comments: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Mean story score by posting hour, each story weighted by its clean direct comments."""
-    return hourly_mean_of_pairs(story_comment_pairs(stories, comments, ["score", "time"], []), zone)
+    """Mean story score by posting hour, each story weighted by its clean direct comments.
+
+    Comments are counted per story first; each story then enters its hour with
+    its comment count as weight.
+    """
+    per = comments_per_story(comments)
+    story_rows = clean_stories(stories, ["score", "time"]).where(F.col("time").isNotNull())
+    joined = story_rows.join(per, story_rows["id"] == per["parent"])
+    obs = joined.select(calendar_parts("time", zone)["hour"].alias("hour"), "score", "comments")
+    return order_by_mean(group_mean(obs, ["hour"], "score", weight="comments"), ["hour"])

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from threadlens.functions.buckets import score_bucket
 from threadlens.functions.calendar import calendar_parts
 from threadlens.functions.links import domain, keep_http_links
-from threadlens.functions.text import default_stop_words, tokens, trigrams
-from threadlens.operators.cleaning import clean_stories
+from threadlens.functions.text import default_stop_words, text_trigrams, tokens
+from threadlens.operators.cleaning import clean_comments, clean_stories
 from threadlens.operators.stats import group_stats, top_n_per_group
 from threadlens.plans.foundations import story_comment_pairs
+from threadlens.plans.reports import comments_per_story
 
 
 def _domains(stories: DataFrame, columns: list[str]) -> DataFrame:
@@ -80,15 +81,15 @@ def top_domains_per_month(stories: DataFrame, n: int = 10) -> DataFrame:
 def commenter_author_pairs(stories: DataFrame, comments: DataFrame) -> DataFrame:
     """Per commenter and story author: direct comments and distinct stories commented on.
 
-    Distinct stories are counted by grouping on the story id first, so the
-    count needs no per-group set of ids.
+    Comments are counted per (story, commenter) before the join, so each
+    joined row is one distinct story of a pair and no set of ids is kept.
     """
-    pairs = story_comment_pairs(stories, comments, ["author"], ["author"])
-    named = pairs.where(F.col("author_1").isNotNull() & F.col("author").isNotNull())
-    per_story = (named.groupBy(F.col("author_1").alias("commenter"), "author", "id")
-                 .agg(F.count(F.lit(1)).alias("_comments")))
-    return (per_story.groupBy("commenter", "author")
-            .agg(F.sum("_comments").cast("long").alias("comments"),
+    per = comments_per_story(comments, ["author"]).where(F.col("author").isNotNull())
+    story_rows = clean_stories(stories, ["author"]).where(F.col("author").isNotNull())
+    joined = story_rows.join(per.withColumnRenamed("author", "commenter"),
+                             story_rows["id"] == per["parent"])
+    return (joined.groupBy("commenter", "author")
+            .agg(F.sum("comments").cast("long").alias("comments"),
                  F.count(F.lit(1)).alias("stories")))
 
 
@@ -99,45 +100,40 @@ def all_text_trigram_scores(stories: DataFrame, comments: DataFrame) -> DataFram
     trigrams are built from its own tokens, then concatenated per story.
     """
     clean = clean_stories(stories, ["title", "text", "score"]).where(F.col("score").isNotNull())
-    tok = clean.select(
-        "score",
-        tokens("title").alias("_title"),
-        F.when(F.col("text") != "", tokens("text")).alias("_text"),
-    )
-    story_obs = tok.select(
-        F.explode(F.concat(F.coalesce(trigrams("_title"), F.array().cast("array<string>")),
-                           F.coalesce(trigrams("_text"), F.array().cast("array<string>"))))
-        .alias("trigram"),
+    none = F.array().cast("array<string>")
+    story_obs = clean.select(
+        F.explode(F.concat(
+            F.coalesce(text_trigrams("title"), none),
+            F.when(F.col("text") != "", text_trigrams("text")).otherwise(none),
+        )).alias("trigram"),
         F.col("score").alias("value"))
     pairs = story_comment_pairs(stories, comments, ["score"], ["text"])
-    pair_tok = pairs.where(F.col("score").isNotNull() & (F.col("text_1") != "")).select(
-        "score", tokens("text_1").alias("_tokens"))
-    comment_obs = pair_tok.select(F.explode(trigrams("_tokens")).alias("trigram"),
-                                  F.col("score").alias("value"))
+    comment_obs = pairs.where(F.col("score").isNotNull() & (F.col("text_1") != "")).select(
+        F.explode(text_trigrams("text_1")).alias("trigram"), F.col("score").alias("value"))
     return group_stats(story_obs.unionByName(comment_obs), ["trigram"], "value")
 
 
 def direct_comment_counts(stories: DataFrame, comments: DataFrame) -> DataFrame:
     """Each clean story's number of clean direct comments next to its stored count.
 
-    Comments are counted per story before the join (a partial aggregate
+    Comments are counted per parent before the join (a partial aggregate
     absorbs a mega-thread), so the join is one-to-one on story id.
     """
     clean = clean_stories(stories, ["descendants"])
-    counts = (story_comment_pairs(stories, comments, [], []).groupBy("id")
-              .agg(F.count(F.lit(1)).alias("direct_comments")))
-    return clean.join(counts, "id", "left").select(
-        "id", F.coalesce(F.col("direct_comments"), F.lit(0)).cast("long").alias("direct_comments"),
+    counts = comments_per_story(comments)
+    return clean.join(counts, clean["id"] == counts["parent"], "left").select(
+        "id", F.coalesce(F.col("comments"), F.lit(0)).cast("long").alias("direct_comments"),
         "descendants")
 
 
 def first_comment_delay(stories: DataFrame, comments: DataFrame) -> DataFrame:
     """Statistics of the seconds to a story's first direct comment, per score range."""
-    pairs = story_comment_pairs(stories, comments, ["score", "time"], ["time"])
-    first = (pairs.where(F.col("time").isNotNull() & F.col("time_1").isNotNull())
-             .groupBy("id", "score", "time").agg(F.min("time_1").alias("_first")))
-    obs = first.select(score_bucket("score").alias("score_bucket"),
-                       (F.col("_first") - F.col("time")).alias("delay"))
+    firsts = (clean_comments(comments, ["parent", "time"]).where(F.col("time").isNotNull())
+              .groupBy("parent").agg(F.min("time").alias("_first")))
+    story_rows = clean_stories(stories, ["score", "time"]).where(F.col("time").isNotNull())
+    joined = story_rows.join(firsts, story_rows["id"] == firsts["parent"])
+    obs = joined.select(score_bucket("score").alias("score_bucket"),
+                        (F.col("_first") - F.col("time")).alias("delay"))
     return group_stats(obs, ["score_bucket"], "delay")
 
 
