@@ -3,11 +3,14 @@ one tokenizer per row, filters and column pruning at the scan."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from threadlens.plans import reports, trends
 from threadlens.plans.foundations import story_comment_pairs
 from threadlens.sources.tables import read_comments, read_stories
+from tests.conftest import data_root
 
 
 def plan_text(df):
@@ -57,3 +60,35 @@ def test_pairs_join_is_an_equi_join(tables):
     physical = plan_text(story_comment_pairs(stories, comments))
     assert ("SortMergeJoin" in physical) or ("BroadcastHashJoin" in physical)
     assert "BroadcastNestedLoopJoin" not in physical
+
+
+def test_top_k_keeps_k_rows_per_task_before_ranking(tables):
+    stories, _ = tables
+    df = trends.top_domains_per_month(stories)
+    df.collect()
+    assert "WindowGroupLimit" in plan_text(df)
+
+
+def test_mega_thread_join_partition_is_split(spark):
+    """With broadcasts off, adaptive execution splits the hot story's join partition."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        data = os.path.join(data_root(), "sf0.1")
+        df = reports.COMMENT_WORDS.from_tables(read_stories(spark, data), read_comments(spark, data))
+        df.collect()
+        assert "SortMergeJoin(skew=true)" in plan_text(df)
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
