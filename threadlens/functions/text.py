@@ -70,6 +70,11 @@ def with_tokens(df: DataFrame, column: str, out: str = "tokens") -> DataFrame:
     return df.withColumn(out, tokens(column))
 
 
+def distinct_tokens(df: DataFrame, token_column: str = "tokens") -> DataFrame:
+    """Keep each token once per row (first occurrence order)."""
+    return df.withColumn(token_column, F.array_distinct(F.col(token_column)))
+
+
 def explode_words(df: DataFrame, token_column: str = "tokens", out: str = "word",
                   distinct: bool = True) -> DataFrame:
     """One row per token (each distinct token once per row when ``distinct``)."""

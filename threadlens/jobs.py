@@ -264,6 +264,15 @@ def comment_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return suites.comment_report_suite(read_lines(spark, data_dir, "pair_lines"), root)
 
 
+def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All fifteen reports over the clean stories and their clean direct comments, saved."""
+    stories, comments = read_stories(spark, data_dir), read_comments(spark, data_dir)
+    story_rows = _clean_stories(stories, ["score", "time", "title", "url", "text", "descendants",
+                                          "author"])
+    pairs = foundations.story_comment_pairs(stories, comments, ["score"], ["author", "text"])
+    return suites.run_reports(story_rows, pairs, fresh_folder(spark, "run_reports"))
+
+
 def extract_hourly_mean_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean story score by posting hour over the pair export lines."""
     return suites.extract_hourly_mean_score(read_lines(spark, data_dir, "pair_lines"))
@@ -462,3 +471,26 @@ def stream_late_comment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     source = streaming.read_stream(spark, as_glob(table_path(data_dir, "comments")), "comments")
     streaming.run_to_end(streaming.start_late_comment_counts(source, target, checkpoint))
     return spark.read.parquet(target)
+
+
+# --------------------------------------------------------- further analyses
+
+def title_length_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score statistics per number of title tokens."""
+    return trends.title_length_scores(read_stories(spark, data_dir))
+
+
+def domain_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per domain and year, stories and mean score next to the previous year's."""
+    return trends.domain_growth(read_stories(spark, data_dir))
+
+
+def commenter_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per commenter, comments, distinct story authors and the top author's share."""
+    return trends.commenter_reach(read_stories(spark, data_dir), read_comments(spark, data_dir))
+
+
+def thread_reply_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds between a comment and its parent, per depth of the comment tree."""
+    return threads.thread_reply_delays(read_comments(spark, data_dir),
+                                       read_stories(spark, data_dir))

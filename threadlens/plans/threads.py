@@ -44,3 +44,24 @@ def thread_depth_scores(comments: DataFrame, stories: DataFrame) -> DataFrame:
     obs = clean.join(sizes, "id", "left").select(
         F.coalesce(F.col("max_depth"), F.lit(0)).cast("int").alias("depth"), "score")
     return group_stats(obs, ["depth"], "score").orderBy("depth")
+
+
+def thread_reply_delays(comments: DataFrame, stories: DataFrame,
+                        roots: DataFrame | None = None) -> DataFrame:
+    """Statistics of the seconds between a comment and the item it replies to, per depth.
+
+    Every distinct comment with a resolved root, a time, and a parent with a
+    time counts once; depth 1 are direct replies to stories.  Parent times come
+    from one table of (id, time) for stories and comments, joined on the parent
+    id (each id once, so the join is many-to-one without duplication).
+    """
+    roots = comment_root_story(comments, stories) if roots is None else roots
+    items = (stories.select("id", "time").distinct()
+             .unionByName(comments.select("id", "time").distinct())
+             .select(F.col("id").alias("_pid"), F.col("time").alias("_ptime")))
+    rows = comments.select("id", "parent", "time").distinct().join(
+        roots.where(F.col("depth").isNotNull()).select("id", "depth"), "id")
+    joined = rows.join(items, rows["parent"] == items["_pid"]).where(
+        F.col("time").isNotNull() & F.col("_ptime").isNotNull())
+    obs = joined.select("depth", (F.col("time") - F.col("_ptime")).alias("delay"))
+    return group_stats(obs, ["depth"], "delay").orderBy("depth")

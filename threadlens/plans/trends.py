@@ -8,7 +8,7 @@ limit keeps at most k rows per period and task before the final ranking.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions.buckets import score_bucket
@@ -150,3 +150,47 @@ def weekday_hour_scores(stories: DataFrame) -> DataFrame:
     cal = calendar_parts("time")
     obs = clean.select(cal["weekday"].alias("weekday"), cal["hour"].alias("hour"), "score")
     return group_stats(obs, ["weekday", "hour"], "score")
+
+
+def title_length_scores(stories: DataFrame) -> DataFrame:
+    """Score statistics per number of title tokens: do short titles score better?"""
+    clean = clean_stories(stories, ["title", "score"]).where(F.col("score").isNotNull())
+    obs = clean.select(F.size(tokens("title")).cast("int").alias("tokens"), "score")
+    return group_stats(obs, ["tokens"], "score").orderBy("tokens")
+
+
+def domain_growth(stories: DataFrame) -> DataFrame:
+    """Per domain and year: stories and mean score, next to the domain's previous year present.
+
+    The window runs over one row per (domain, year), so a partition holds at
+    most the years of one domain.
+    """
+    rows = _domains(stories, ["score", "time"]).where(F.col("time").isNotNull())
+    per_year = group_stats(rows.select("domain", calendar_parts("time")["year"].alias("year"),
+                                       "score"), ["domain", "year"], "score")
+    per_year = per_year.select("domain", "year", F.col("count").alias("stories"), "mean")
+    w = Window.partitionBy("domain").orderBy("year")
+    return per_year.select(
+        "domain", "year", "stories", "mean",
+        F.lag("year").over(w).alias("previous_year"),
+        F.lag("stories").over(w).alias("previous_stories"),
+        F.lag("mean").over(w).alias("previous_mean"),
+        (F.col("mean") - F.lag("mean").over(w)).alias("mean_change"))
+
+
+def commenter_reach(stories: DataFrame, comments: DataFrame) -> DataFrame:
+    """Per commenter: direct comments on clean stories, distinct named story authors
+    answered, and the share of all their comments going to the most-answered named
+    author (null when no story they answered has an author)."""
+    per = comments_per_story(comments, ["author"]).where(F.col("author").isNotNull())
+    story_rows = clean_stories(stories, ["author"])
+    joined = story_rows.join(per.withColumnRenamed("author", "commenter"),
+                             story_rows["id"] == per["parent"])
+    per_author = (joined.groupBy("commenter", F.col("author").alias("story_author"))
+                  .agg(F.sum("comments").alias("n")))
+    reach = per_author.groupBy("commenter").agg(
+        F.sum("n").cast("long").alias("comments"),
+        F.count("story_author").cast("long").alias("authors"),
+        F.max(F.when(F.col("story_author").isNotNull(), F.col("n"))).alias("_top"))
+    return reach.select("commenter", "comments", "authors",
+                        (F.col("_top") / F.col("comments")).alias("top_author_share"))
