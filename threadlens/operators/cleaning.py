@@ -49,6 +49,10 @@ def dedupe_by_id(df: DataFrame, columns: list[str] | tuple[str, ...] | None = No
     kept columns is one row per key.  Keeping only the columns a query needs
     lets Spark hash-aggregate the projection (a partial aggregate drops local
     copies before the shuffle) instead of sorting whole rows by key.
+
+    The result is deliberately not left partitioned by the key: a join on the
+    key then reads both sides straight from shuffle stages, which lets
+    adaptive execution split a skewed partition (a mega-thread's comments).
     """
     if columns is not None:
         keep = [key] + [c for c in columns if c != key]
