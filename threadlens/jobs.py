@@ -11,19 +11,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadlens import streaming
+from threadlens import streaming
 from threadlens.operators.cleaning import clean_comments as _clean_comments
 from threadlens.operators.cleaning import clean_stories as _clean_stories
 from threadlens.plans import approx, extracts, foundations, learning, reports, suites, threads, trends
-from threadlens import streaming
 from threadlens.plans.reports import Report
-from threadlens.streaming.jobs import as_glob
 from threadlens.schemas import PAIR_EXTRACT, STORIES
-from threadlens.session import _join, fresh_folder
+from threadlens.session import fresh_folder, join_path
 from threadlens.sources.extracts import load_pair_extract as load_pair_lines
 from threadlens.sources.extracts import load_story_extract as load_story_lines
 from threadlens.sources.extracts import quarantine_extract_lines as quarantine_lines
 from threadlens.sources.sinks import write_jsonl, write_jsonl_batches, write_report
 from threadlens.sources.tables import read_comments, read_lines, read_stories, table_path
+from threadlens.streaming.jobs import as_glob
 
 
 def _saved(spark: SparkSession, report: Report, result: DataFrame, fmt: str = "json") -> DataFrame:
@@ -411,7 +412,7 @@ def title_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
     root = fresh_folder(spark, name)
-    return _join(root, "output"), _join(root, "checkpoint")
+    return join_path(root, "output"), join_path(root, "checkpoint")
 
 
 def stream_story_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,15 +75,15 @@ def output_root(spark: SparkSession) -> str:
     root = spark.conf.get(OUTPUT_ROOT_KEY, None)
     if root:
         return root
-    return _join(ensure_checkpoint_dir(spark), "threadlens-output")
+    return join_path(ensure_checkpoint_dir(spark), "threadlens-output")
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A folder path under the output root that no earlier run used."""
-    return _join(output_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+    return join_path(output_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def _join(base: str, *parts: str) -> str:
+def join_path(base: str, *parts: str) -> str:
     if "://" in base:
         return "/".join([base.rstrip("/"), *parts])
     return os.path.join(base, *parts)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadlens.session import _join, ensure_checkpoint_dir
+from threadlens.session import ensure_checkpoint_dir, join_path
 
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -72,7 +72,7 @@ def write_jsonl_batches(df: DataFrame, path: str, order_by: str, rows: int = 500
 
 def write_report(df: DataFrame, root: str, name: str, fmt: str = "json") -> str:
     """Save an ordered report in its own folder ``root/name``; fail if that exists."""
-    path = _join(root, *name.split("/"))
+    path = join_path(root, *name.split("/"))
     writer = df.write.mode("errorifexists").format(fmt)
     if fmt == "json":
         writer = writer.option("ignoreNullFields", "false")
