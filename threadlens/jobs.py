@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadlens import streaming
 from threadlens import streaming
 from threadlens.operators.cleaning import clean_comments as _clean_comments
 from threadlens.operators.cleaning import clean_stories as _clean_stories
