@@ -72,7 +72,7 @@ def test_hour_scores_stream_equals_batch(spark, tables):
         return streaming.start_hour_scores(source, target, ckpt)
 
     run_in_two_sessions(landing, arrivals(stories, 4), start)
-    assert_same_rows(spark.read.parquet(target).collect(),
+    assert_same_rows(streaming.read_report(spark, target, ["hour"]).collect(),
                      reports.hour_scores(stories).collect())
 
 
@@ -126,14 +126,14 @@ def test_commenter_and_daily_streams_equal_batch(spark, tables):
     landing.arrive(batches[1])
     streaming.run_to_end(start_commenters())
     streaming.run_to_end(start_daily())
-    assert_same_rows(spark.read.parquet(commenters).collect(),
+    assert_same_rows(streaming.read_report(spark, commenters, ["commenter"]).collect(),
                      reports.commenter_scores(stories, comments).collect())
     from threadlens.operators.cleaning import clean_comments
     from threadlens.functions.calendar import calendar_parts
     clean = clean_comments(comments).where(F.col("time").isNotNull())
     expected = clean.groupBy(calendar_parts("time")["date"].alias("date")).agg(
         F.countDistinct("id").alias("comments"), F.countDistinct("author").alias("commenters"))
-    assert_same_rows(spark.read.parquet(daily).collect(), expected.collect())
+    assert_same_rows(streaming.read_report(spark, daily, ["date"]).collect(), expected.collect())
 
 
 def test_late_comments_are_dropped_after_the_allowance(spark):

@@ -436,7 +436,7 @@ def stream_hour_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     target, checkpoint = _stream_folders(spark, "stream_hour_scores")
     source = streaming.read_stream(spark, as_glob(table_path(data_dir, "stories")), "stories")
     streaming.run_to_end(streaming.start_hour_scores(source, target, checkpoint))
-    return reports.HOURS.order(spark.read.parquet(target))
+    return reports.HOURS.order(streaming.read_report(spark, target, ["hour"]))
 
 
 def stream_domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -444,7 +444,7 @@ def stream_domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     target, checkpoint = _stream_folders(spark, "stream_domain_scores")
     source = streaming.read_stream(spark, as_glob(table_path(data_dir, "stories")), "stories")
     streaming.run_to_end(streaming.start_domain_scores(source, target, checkpoint))
-    return reports.DOMAINS.order(spark.read.parquet(target))
+    return reports.DOMAINS.order(streaming.read_report(spark, target, ["domain"]))
 
 
 def stream_commenter_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -454,7 +454,7 @@ def stream_commenter_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     query = streaming.start_commenter_scores(source, read_stories(spark, data_dir), target,
                                              checkpoint)
     streaming.run_to_end(query)
-    return reports.COMMENTERS.order(spark.read.parquet(target))
+    return reports.COMMENTERS.order(streaming.read_report(spark, target, ["commenter"]))
 
 
 def stream_daily_comment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -462,7 +462,7 @@ def stream_daily_comment_counts(spark: SparkSession, data_dir: str) -> DataFrame
     target, checkpoint = _stream_folders(spark, "stream_daily_comment_counts")
     source = streaming.read_stream(spark, as_glob(table_path(data_dir, "comments")), "comments")
     streaming.run_to_end(streaming.start_daily_comment_counts(source, target, checkpoint))
-    return spark.read.parquet(target)
+    return streaming.read_report(spark, target, ["date"])
 
 
 def stream_late_comment_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,12 @@ _INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in its low 3
 
 
 def write_jsonl(df: DataFrame, path: str) -> str:
-    """Write JSON Lines, replacing earlier output at ``path``."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    """Write JSON Lines into a new folder ``path``; fail if it exists.
+
+    Output is never merged with, nor written over, an earlier run's files:
+    each run writes a complete extract to a folder of its own.
+    """
+    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
     return path
 
 
@@ -58,14 +62,14 @@ def with_batches(df: DataFrame, order_by: str, rows: int = 5000, out: str = "bat
 
 
 def write_jsonl_batches(df: DataFrame, path: str, order_by: str, rows: int = 5000) -> DataFrame:
-    """Write numbered batches of ``rows`` rows as ``batch=N`` JSON Lines folders.
+    """Write numbered batches of ``rows`` rows as ``batch=N`` JSON Lines folders under a new ``path``.
 
     Each batch goes to one task (a batch is at most ``rows`` rows), so each
     folder holds one file.  Returns the rows with their batch number.
     """
     batched = with_batches(df, order_by, rows)
     (batched.repartition("batch").sortWithinPartitions("batch", order_by)
-     .write.mode("overwrite").option("ignoreNullFields", "false")
+     .write.mode("errorifexists").option("ignoreNullFields", "false")
      .partitionBy("batch").json(path))
     return batched
 

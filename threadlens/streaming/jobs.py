@@ -9,8 +9,10 @@ checkpoint loses and repeats nothing.
   with streaming state (the keys only; use the RocksDB state store provider on
   a cluster so state lives on local disk, not the JVM heap).
 * Reports are streaming aggregations of the exact partial statistics (count,
-  sum, sum of squares, max, min); each micro-batch rewrites the full report,
-  which is small, from the aggregation state.
+  sum, sum of squares, max, min).  Each micro-batch appends only the report
+  rows it changed, tagged with its batch id; :func:`read_report` takes each
+  key's row from the latest batch.  Nothing is ever written over, so a batch
+  replayed after a failure only adds identical rows.
 * A static table joined to a stream (stories looked up by comments) is read
   and de-duplicated once when the job starts and checkpointed, not re-read in
   every micro-batch.
@@ -20,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -103,19 +105,31 @@ def start_pair_extract(comments: DataFrame, stories: DataFrame, target: str, che
 
 # --------------------------------------------------------------- reports
 
-def _overwrite_each_batch(target: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").format(fmt).save(target)
+EPOCH = "batch_id"
+
+
+def _append_changes(target: str) -> Callable[[DataFrame, int], None]:
+    def write(changed: DataFrame, epoch_id: int) -> None:
+        (changed.withColumn(EPOCH, F.lit(epoch_id).cast("long"))
+         .write.mode("append").partitionBy(EPOCH).parquet(target))
     return write
 
 
+def read_report(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
+    """The current report at ``target``: for each key, its row from the latest batch."""
+    rows = spark.read.parquet(target)
+    latest = Window.partitionBy(*keys).orderBy(F.desc(EPOCH))
+    return (rows.withColumn("_latest", F.row_number().over(latest))
+            .where(F.col("_latest") == 1).drop("_latest", EPOCH))
+
+
 def start_report(observations: DataFrame, keys: list[str], target: str, checkpoint: str,
                  trigger: Trigger | None = None, name: str = "report") -> StreamingQuery:
     """Keep ``keys`` + mean, variance, max, min, count of ``value`` current at ``target``."""
     agg = observations.groupBy(*keys).agg(*stat_aggregates("value", True))
     report = finish_stats(agg, keys, True)
-    return (_writer(report, checkpoint, trigger, name).outputMode("complete")
-            .foreachBatch(_overwrite_each_batch(target)).start())
+    return (_writer(report, checkpoint, trigger, name).outputMode("update")
+            .foreachBatch(_append_changes(target)).start())
 
 
 def _unique_clean_stories(stories: DataFrame, columns: list[str]) -> DataFrame:
@@ -171,8 +185,8 @@ def start_daily_comment_counts(comments: DataFrame, target: str, checkpoint: str
     counts = unique.groupBy("date").agg(
         F.sum((F.col("kind") == "comment").cast("long")).alias("comments"),
         F.sum((F.col("kind") == "author").cast("long")).alias("commenters"))
-    return (_writer(counts, checkpoint, trigger, "daily_comment_counts").outputMode("complete")
-            .foreachBatch(_overwrite_each_batch(target)).start())
+    return (_writer(counts, checkpoint, trigger, "daily_comment_counts").outputMode("update")
+            .foreachBatch(_append_changes(target)).start())
 
 
 def start_late_comment_counts(comments: DataFrame, target: str, checkpoint: str,
