@@ -88,3 +88,31 @@ def test_extract_line_validity(spark):
     bad = {r["line_no"]: r["line"] for r in invalid_lines(df, STORY_EXTRACT, "story_lines").collect()}
     assert sorted(bad) == list(range(4, 13))
     assert bad[9] == ""
+
+
+def test_extract_files_are_numbered_per_file_across_splits(spark):
+    import os
+    import tempfile
+
+    from threadlens.sources.extracts import read_extract_lines
+
+    root = tempfile.mkdtemp(prefix="threadlens-lines-")
+    expected = {}
+    for f in range(3):
+        folder = os.path.join(root, f"extract-{f:03d}")
+        os.makedirs(folder)
+        # Made-up lines of varying length, including empty lines.
+        lines = [("" if i % 17 == 0 else f'{{"id": {f * 1000 + i}, "title": "t{"x" * (i % 50)}"}}')
+                 for i in range(400 + 150 * f)]
+        name = f"extract-{f:03d}/stories-0000.jsonl"
+        with open(os.path.join(root, name), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+        expected.update({(name, i + 1): line for i, line in enumerate(lines)})
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = read_extract_lines(spark, root)
+        got = {(r["file"], r["line_no"]): r["line"] for r in df.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == expected

@@ -5,6 +5,7 @@ from threadlens.sources.extracts import (
     load_story_extract,
     parse_lines,
     quarantine_extract_lines,
+    read_extract_lines,
     read_jsonl,
 )
 from threadlens.sources.sinks import (
@@ -18,6 +19,6 @@ from threadlens.sources.tables import conform, read_comments, read_lines, read_s
 
 __all__ = [
     "conform", "load_pair_extract", "load_story_extract", "number_rows", "parse_lines",
-    "quarantine_extract_lines", "read_comments", "read_jsonl", "read_lines", "read_stories",
+    "quarantine_extract_lines", "read_comments", "read_extract_lines", "read_jsonl", "read_lines", "read_stories",
     "scan_table", "with_batches", "write_jsonl", "write_jsonl_batches", "write_report",
 ]

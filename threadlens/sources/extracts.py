@@ -14,7 +14,7 @@ projection: no shuffle, nothing leaves the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,3 +107,36 @@ def quarantine_extract_lines(story_lines: DataFrame, pair_lines: DataFrame) -> D
 def read_jsonl(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read JSON Lines files that are known to be well formed; a bad line fails the job."""
     return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+
+
+def read_extract_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines ``file, line_no, line`` of the text files under ``path``, numbered per file.
+
+    Files are read split by split in parallel, never whole in one task.  Each
+    row's position inside its split comes from its running row id; the lines
+    of earlier splits of the same file (one count per split, a table as small
+    as the number of splits) give the offset.  ``file`` is the path relative
+    to ``path``.
+    """
+    raw = (spark.read.option("recursiveFileLookup", "true").text(path)
+           .select(F.col("_metadata.file_path").alias("_path"),
+                   F.col("_metadata.file_block_start").alias("_start"),
+                   F.col("value").alias("line"),
+                   F.monotonically_increasing_id().alias("_row")))
+    splits = raw.groupBy("_path", "_start").agg(F.count(F.lit(1)).alias("_lines"),
+                                                F.min("_row").alias("_first"))
+    earlier = Window.partitionBy("_path").orderBy("_start").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = splits.select("_path", "_start", "_first",
+                            F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
+    numbered = raw.join(offsets, ["_path", "_start"])
+    root = path.rstrip("/") + "/"
+    relative = F.regexp_replace(F.col("_path"), "^.*?" + _quote_regex(root), "")
+    return numbered.select(
+        relative.alias("file"),
+        (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("long").alias("line_no"),
+        "line")
+
+
+def _quote_regex(text: str) -> str:
+    return "".join("\\" + ch if ch in r"\.^$|?*+()[]{}" else ch for ch in text)
