@@ -134,51 +134,54 @@ def _commenter_observations(pairs: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------- reports
 
-TEXT_TRIGRAMS = Report("text_trigram_scores", "content/trigrams/scores_by_text_trigrams",
-                       (("trigram", _STR),), _trigram_observations("text", True),
-    columns=("text", "score"), by_count=True)
-TITLE_TRIGRAMS = Report("title_trigram_scores", "content/trigrams/scores_by_title_trigrams",
-                        (("trigram", _STR),), _trigram_observations("title", False),
-    columns=("title", "score"), by_count=True)
-TEXT_WORDS = Report("text_word_scores", "content/word/scores_by_word_text",
-                    (("word", _STR),), _word_observations("text", True),
-    columns=("text", "score"))
-TITLE_WORDS = Report("title_word_scores", "content/word/scores_by_word_title",
-                     (("word", _STR),), _word_observations("title", False),
-    columns=("title", "score"))
-COMMENTS_BY_BUCKET = Report("comments_by_score_bucket", "story/comments_by_score_bucket",
-                            (("score_bucket", _STR),), _bucket_observations,
-    columns=("score", "descendants"))
-DOMAINS = Report("domain_scores", "story/scores_by_domain", (("domain", _STR),),
-                 _domain_observations,
-    columns=("url", "score"))
-AUTHORS = Report("author_scores", "story/scores_by_author", (("author", _STR),),
-                 _author_observations,
-    columns=("author", "score"))
-YEAR_MONTH = Report("year_month_scores", "time/scores_by_year_month",
-                    (("year", _INT), ("month", _INT)), _calendar_observations("year", "month"),
-    columns=("time", "score"))
-YEARS = Report("year_scores", "time/scores_by_year", (("year", _INT),),
-               _calendar_observations("year"),
-    columns=("time", "score"))
-MONTHS = Report("month_scores", "time/scores_by_month", (("month", _INT),),
-                _calendar_observations("month"),
-    columns=("time", "score"))
-DAYS = Report("day_scores", "time/scores_by_day", (("day", _INT),),
-              _calendar_observations("day"),
-    columns=("time", "score"))
-HOURS = Report("hour_scores", "time/scores_by_hour", (("hour", _INT),),
-               _calendar_observations("hour"),
-    columns=("time", "score"))
-COMMENTERS = Report("commenter_scores", "comments/scores_by_author", (("commenter", _STR),),
-                    _commenter_observations,
-    columns=("score", "author_1"))
-COMMENT_WORDS = Report("comment_word_scores", "content/word/scores_by_word_comment",
-                       (("word", _STR),), _word_observations("text_1", True),
-    columns=("score", "text_1"))
-COMMENT_TRIGRAMS = Report("comment_trigram_scores", "content/trigrams/scores_by_comment_trigrams",
-                          (("trigram", _STR),), _trigram_observations("text_1", True),
-                          columns=("score", "text_1"), by_count=True)
+_TRIGRAM = (("trigram", _STR),)
+_WORD = (("word", _STR),)
+
+TEXT_TRIGRAMS = Report(
+    "text_trigram_scores", "content/trigrams/scores_by_text_trigrams", _TRIGRAM,
+    _trigram_observations("text", True), columns=("text", "score"), by_count=True)
+TITLE_TRIGRAMS = Report(
+    "title_trigram_scores", "content/trigrams/scores_by_title_trigrams", _TRIGRAM,
+    _trigram_observations("title", False), columns=("title", "score"), by_count=True)
+TEXT_WORDS = Report(
+    "text_word_scores", "content/word/scores_by_word_text", _WORD,
+    _word_observations("text", True), columns=("text", "score"))
+TITLE_WORDS = Report(
+    "title_word_scores", "content/word/scores_by_word_title", _WORD,
+    _word_observations("title", False), columns=("title", "score"))
+COMMENTS_BY_BUCKET = Report(
+    "comments_by_score_bucket", "story/comments_by_score_bucket", (("score_bucket", _STR),),
+    _bucket_observations, columns=("score", "descendants"))
+DOMAINS = Report(
+    "domain_scores", "story/scores_by_domain", (("domain", _STR),),
+    _domain_observations, columns=("url", "score"))
+AUTHORS = Report(
+    "author_scores", "story/scores_by_author", (("author", _STR),),
+    _author_observations, columns=("author", "score"))
+YEAR_MONTH = Report(
+    "year_month_scores", "time/scores_by_year_month", (("year", _INT), ("month", _INT)),
+    _calendar_observations("year", "month"), columns=("time", "score"))
+YEARS = Report(
+    "year_scores", "time/scores_by_year", (("year", _INT),),
+    _calendar_observations("year"), columns=("time", "score"))
+MONTHS = Report(
+    "month_scores", "time/scores_by_month", (("month", _INT),),
+    _calendar_observations("month"), columns=("time", "score"))
+DAYS = Report(
+    "day_scores", "time/scores_by_day", (("day", _INT),),
+    _calendar_observations("day"), columns=("time", "score"))
+HOURS = Report(
+    "hour_scores", "time/scores_by_hour", (("hour", _INT),),
+    _calendar_observations("hour"), columns=("time", "score"))
+COMMENTERS = Report(
+    "commenter_scores", "comments/scores_by_author", (("commenter", _STR),),
+    _commenter_observations, columns=("score", "author_1"))
+COMMENT_WORDS = Report(
+    "comment_word_scores", "content/word/scores_by_word_comment", _WORD,
+    _word_observations("text_1", True), columns=("score", "text_1"))
+COMMENT_TRIGRAMS = Report(
+    "comment_trigram_scores", "content/trigrams/scores_by_comment_trigrams", _TRIGRAM,
+    _trigram_observations("text_1", True), columns=("score", "text_1"), by_count=True)
 
 # The story reports in the order the story analysis job produces them.
 STORY_REPORTS = (TEXT_TRIGRAMS, TITLE_TRIGRAMS, TEXT_WORDS, TITLE_WORDS, COMMENTS_BY_BUCKET,
