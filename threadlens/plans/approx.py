@@ -16,19 +16,21 @@ from threadlens.functions.calendar import calendar_parts
 from threadlens.functions.links import domain, keep_http_links
 from threadlens.functions.text import default_stop_words, tokens
 from threadlens.operators.cleaning import clean_comments, clean_stories
-from threadlens.plans.foundations import story_comment_pairs
+from threadlens.plans.reports import comments_per_story
 
 
 def approx_distinct_commenters(stories: DataFrame, comments: DataFrame) -> DataFrame:
     """Distinct non-null commenter names per clean story with direct comments.
 
-    Counted exactly in two aggregation steps: (story, commenter) pairs are
-    de-duplicated with a partial aggregate, then counted per story.  The hot
-    story's rows spread over many (story, commenter) keys in the first step.
+    Counted exactly in two aggregation steps: clean comments are reduced to
+    distinct (parent, commenter) pairs before the join (a partial aggregate,
+    and the hot story's rows spread over many such keys), the pairs are joined
+    to clean story ids, then counted per story.
     """
-    pairs = story_comment_pairs(stories, comments, [], ["author"])
-    per_name = pairs.groupBy("id", "author_1").agg(F.lit(1).alias("_one"))
-    return per_name.groupBy("id").agg(F.count("author_1").cast("long").alias("commenters"))
+    per_name = comments_per_story(comments, ["author"])
+    story_ids = clean_stories(stories, [])
+    joined = story_ids.join(per_name, story_ids["id"] == per_name["parent"])
+    return joined.groupBy("id").agg(F.count("author").cast("long").alias("commenters"))
 
 
 def approx_monthly_active_users(stories: DataFrame, comments: DataFrame,
