@@ -35,24 +35,25 @@ def _title_examples(stories: DataFrame, num_features: int) -> DataFrame:
 
 
 def high_score_title_classifier(stories: DataFrame, threshold: int = 100,
-                                num_features: int = 1 << 18, reg: float = 0.002) -> DataFrame:
+                                num_features: int = 1 << 18, reg: float = 0.002,
+                                iterations: int = 30) -> DataFrame:
     """Probability that each held-out story scores ``threshold`` or more, from its title words."""
     examples = _title_examples(stories, num_features).withColumn(
         "label", (F.col("score") >= threshold).cast("double"))
     train = examples.where(~F.col("held_out"))
-    model = LogisticRegression(maxIter=100, regParam=reg, elasticNetParam=0.0,
+    model = LogisticRegression(maxIter=iterations, regParam=reg, elasticNetParam=0.0,
                                standardization=False).fit(train)
     scored = model.transform(examples.where(F.col("held_out")))
     return scored.select("id", vector_to_array("probability")[1].alias("probability"))
 
 
 def title_score_regression(stories: DataFrame, num_features: int = 1 << 18,
-                           reg: float = 0.01) -> DataFrame:
+                           reg: float = 0.01, iterations: int = 30) -> DataFrame:
     """Predicted ``ln(1 + max(score, 0))`` of each held-out story from its title words."""
     examples = _title_examples(stories, num_features).withColumn(
         "label", F.log1p(F.greatest(F.col("score"), F.lit(0)).cast("double")))
     train = examples.where(~F.col("held_out"))
-    model = LinearRegression(maxIter=100, regParam=reg, elasticNetParam=0.0,
+    model = LinearRegression(maxIter=iterations, regParam=reg, elasticNetParam=0.0,
                              standardization=False).fit(train)
     scored = model.transform(examples.where(F.col("held_out")))
     return scored.select("id", F.col("prediction").cast("double").alias("prediction"))
