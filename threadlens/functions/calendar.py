@@ -24,13 +24,14 @@ def calendar_parts(time: str | Column = "time", zone: str = "UTC") -> dict[str,
     """Columns ``date, year, month, day, hour, weekday`` (Monday = 1) of epoch seconds."""
     c = F.col(time) if isinstance(time, str) else time
     local = _local_seconds(c.cast("long"), zone)
-    date = F.date_from_unix_date(F.floor(local / SECONDS_PER_DAY).cast("int"))
+    # Days outside the DATE range give null parts instead of failing the job.
+    date = F.date_from_unix_date(F.floor(local / SECONDS_PER_DAY).try_cast("int"))
     return {
         "date": date,
         "year": F.year(date),
         "month": F.month(date),
         "day": F.dayofmonth(date),
-        "hour": (F.pmod(local, F.lit(SECONDS_PER_DAY)) / 3600).cast("int"),
+        "hour": F.when(date.isNotNull(), (F.pmod(local, F.lit(SECONDS_PER_DAY)) / 3600).cast("int")),
         "weekday": F.weekday(date) + 1,
     }
 

@@ -65,7 +65,7 @@ def batch_number(file: str | Column = "file") -> Column:
     """N of a file name ending ``batch_N.txt``, else null."""
     c = F.col(file) if isinstance(file, str) else file
     digits = F.regexp_extract(c, r"batch_(\d+)\.txt$", 1)
-    return F.when(digits != "", digits.cast("int"))
+    return F.when(digits != "", digits.try_cast("int"))
 
 
 def classify_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
