@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from threadlens.functions.text import default_stop_words, tokens
 from threadlens.operators.cleaning import clean_stories
 from threadlens.operators.sampling import passes
+from threadlens.session import ensure_checkpoint_dir
 
 HOLDOUT_FRACTION = 0.2
 HOLDOUT_SALT = "holdout"
@@ -67,12 +68,15 @@ def title_topic_clusters(stories: DataFrame, topics: int = 10, vocabulary: int =
     strongest topic.  The vocabulary is capped by ``vocabulary`` (the most
     frequent words), which bounds the model held on the driver.
     """
+    ensure_checkpoint_dir(stories.sparkSession)
     clean = clean_stories(stories, ["title", "text"])
     words = clean.select("id", F.concat(F.coalesce(tokens("title"), F.array().cast("array<string>")),
                                         F.coalesce(tokens("text"), F.array().cast("array<string>")))
                          .alias("words"))
     stop = list(default_stop_words())
-    words = words.select("id", F.filter("words", lambda w: ~w.isin(stop)).alias("words"))
+    # The vocabulary pass and every online-LDA iteration read these words again;
+    # a checkpoint tokenizes once and survives a lost executor.
+    words = words.select("id", F.filter("words", lambda w: ~w.isin(stop)).alias("words")).checkpoint()
     cv = CountVectorizer(inputCol="words", outputCol="tf", vocabSize=vocabulary, minDF=2.0)
     counted = cv.fit(words).transform(words)
     lda = LDA(k=topics, maxIter=iterations, seed=seed, optimizer="online",
