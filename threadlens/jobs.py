@@ -494,3 +494,8 @@ def thread_reply_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds between a comment and its parent, per depth of the comment tree."""
     return threads.thread_reply_delays(read_comments(spark, data_dir),
                                        read_stories(spark, data_dir))
+
+
+def story_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds from posting to the thread's latest comment, per score range."""
+    return threads.story_lifetime(read_comments(spark, data_dir), read_stories(spark, data_dir))

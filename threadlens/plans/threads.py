@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.functions.buckets import score_bucket
 from threadlens.operators.cleaning import clean_stories
 from threadlens.operators.stats import group_stats
 from threadlens.operators.trees import resolve_roots
@@ -65,3 +66,23 @@ def thread_reply_delays(comments: DataFrame, stories: DataFrame,
         F.col("time").isNotNull() & F.col("_ptime").isNotNull())
     obs = joined.select("depth", (F.col("time") - F.col("_ptime")).alias("delay"))
     return group_stats(obs, ["depth"], "delay").orderBy("depth")
+
+
+def story_lifetime(comments: DataFrame, stories: DataFrame,
+                   roots: DataFrame | None = None) -> DataFrame:
+    """How long discussions last: per score range, statistics of the seconds from a clean
+    story's posting to the latest comment anywhere in its thread.
+
+    Latest comment times are aggregated per root story (a partial aggregate
+    absorbs a mega-thread) before the one-to-one join with stories.
+    """
+    roots = comment_root_story(comments, stories) if roots is None else roots
+    times = comments.select("id", "time").distinct()
+    last = (roots.where(F.col("root_id").isNotNull()).join(times, "id")
+            .where(F.col("time").isNotNull())
+            .groupBy("root_id").agg(F.max("time").alias("_last")))
+    story_rows = clean_stories(stories, ["score", "time"]).where(F.col("time").isNotNull())
+    joined = story_rows.join(last, story_rows["id"] == last["root_id"])
+    obs = joined.select(score_bucket("score").alias("score_bucket"),
+                        (F.col("_last") - F.col("time")).alias("lifetime"))
+    return group_stats(obs, ["score_bucket"], "lifetime")
