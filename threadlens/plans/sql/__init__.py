@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, used to test the Spark plans.
+"""Oracle SQL for DuckDB, used to test the Spark plans.
 
 Each ``NAME.sql`` states in plain SQL what the query ``NAME`` returns over
 tables registered under their own names (``stories``, ``comments``,
@@ -96,7 +96,7 @@ def has_sql(name: str) -> bool:
 
 
 def sql_text(name: str) -> str:
-    """The reference SQL of query ``name`` with every placeholder expanded."""
+    """The oracle SQL of query ``name`` with every placeholder expanded."""
 
     def expand(match: re.Match) -> str:
         key, arg = match.group(1), match.group(2)
