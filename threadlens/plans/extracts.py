@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from threadlens.operators.cleaning import (
     clean_comments,
     clean_stories,
+    drop_contentless,
     drop_timestamps,
     live_titled,
 )
@@ -62,11 +63,15 @@ def extract_pairs(stories: DataFrame, comments: DataFrame, block_fraction: float
     """All clean stories joined to block- and row-sampled clean comments, without timestamps.
 
     The samples are keyed on the comment id, so they filter the comment side
-    before the join.
+    before the join.  Story copies are merged after the join rather than before
+    it: the full stories table then crosses the network once (for the join),
+    and only the sampled pairs are shuffled again to drop the copies' repeats.
     """
     sampled = _sampled_comments(comments, Draw(block_fraction, block_salt),
                                 Draw(fraction, salt), block_size)
-    return drop_timestamps(join_comments(clean_stories(stories), clean_comments(sampled)))
+    stories_with_copies = drop_contentless(live_titled(stories))
+    pairs = join_comments(stories_with_copies, clean_comments(sampled))
+    return drop_timestamps(pairs).distinct()
 
 
 def extract_items_independent(stories: DataFrame, comments: DataFrame,
