@@ -102,3 +102,10 @@ def test_smallest_distinct_skips_copies(spark):
     df = spark.createDataFrame(rows, "id long, v string")
     assert [r["id"] for r in smallest_distinct(df, 3).collect()] == [1, 2, 3]
     assert [r["id"] for r in smallest_distinct(df, 10).collect()] == [1, 2, 3, 4, 5, 9]
+
+
+def test_smallest_distinct_with_massive_copies(spark):
+    rows = [(1, "a")] * 300 + [(2, "b")] * 300 + [(3, "c"), (7, "d")]
+    df = spark.createDataFrame(rows, "id long, v string").repartition(3)
+    assert [r["id"] for r in smallest_distinct(df, 3, widen_limit=4).collect()] == [1, 2, 3]
+    assert [r["id"] for r in smallest_distinct(df, 2).collect()] == [1, 2]

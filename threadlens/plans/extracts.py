@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from threadlens.operators.cleaning import (
     clean_comments,
     clean_stories,
-    drop_contentless,
     drop_timestamps,
     live_titled,
 )
@@ -63,15 +62,12 @@ def extract_pairs(stories: DataFrame, comments: DataFrame, block_fraction: float
     """All clean stories joined to block- and row-sampled clean comments, without timestamps.
 
     The samples are keyed on the comment id, so they filter the comment side
-    before the join.  Story copies are merged after the join rather than before
-    it: the full stories table then crosses the network once (for the join),
-    and only the sampled pairs are shuffled again to drop the copies' repeats.
+    before the join.  Story copies are merged before the join (map-side first),
+    so a heavily copied story cannot multiply its comments in the join.
     """
     sampled = _sampled_comments(comments, Draw(block_fraction, block_salt),
                                 Draw(fraction, salt), block_size)
-    stories_with_copies = drop_contentless(live_titled(stories))
-    pairs = join_comments(stories_with_copies, clean_comments(sampled))
-    return drop_timestamps(pairs).distinct()
+    return drop_timestamps(join_comments(clean_stories(stories), clean_comments(sampled)))
 
 
 def extract_items_independent(stories: DataFrame, comments: DataFrame,
@@ -98,32 +94,37 @@ def extract_items_linked(stories: DataFrame, comments: DataFrame, block_fraction
     return union_items(story_rows, comments_on(clean_comments(sampled), story_rows))
 
 
-def smallest_distinct(df: DataFrame, n: int, key: str = "id") -> DataFrame:
+def smallest_distinct(df: DataFrame, n: int, key: str = "id", widen_limit: int = 64) -> DataFrame:
     """Distinct rows holding the ``n`` smallest keys, ordered by key (rows sharing a key are copies).
 
     A distributed top-k over the key column alone finds the n-th smallest
-    distinct key (widening the k only when copies crowd the top), and a range
+    distinct key, widening the k while copies crowd the top.  If copies still
+    crowd it at ``widen_limit`` times ``n``, the keys are de-duplicated first
+    (a partial aggregate collapses copies map-side) and the top-k runs on
+    distinct keys, so no single task ever receives a mass of copies.  A range
     filter on the key, which Parquet can answer from row-group statistics,
-    fetches the rows.  No full-table shuffle is needed for a preview.
+    then fetches the rows.
     """
     if n <= 0:
         return df.limit(0)
     keys = df.select(key).where(F.col(key).isNotNull())
-    take = n
-    while True:
-        top = keys.orderBy(key).limit(take)
-        found = top.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct(key).alias("keys"),
-                        F.max(key).alias("last")).first()
-        if found["keys"] >= n or found["rows"] < take:
+    take, last = n, None
+    while take <= n * widen_limit:
+        found = keys.orderBy(key).limit(take).agg(
+            F.count(F.lit(1)).alias("rows"), F.countDistinct(key).alias("keys"),
+            F.max(key).alias("last")).first()
+        if found["rows"] == 0:
+            return df.limit(0)
+        if found["keys"] == n or (found["keys"] < n and found["rows"] < take):
+            last = found["last"]
+            break
+        if found["keys"] > n:
+            last = keys.orderBy(key).limit(take).distinct().orderBy(key).limit(n).agg(
+                F.max(key)).first()[0]
             break
         take *= 2
-    if found["rows"] == 0:
-        return df.limit(0)
-    if found["keys"] > n:
-        last = keys.orderBy(key).limit(take).distinct().orderBy(key).limit(n).agg(
-            F.max(key)).first()[0]
-    else:
-        last = found["last"]
+    if last is None:
+        last = keys.distinct().orderBy(key).limit(n).agg(F.max(key)).first()[0]
     return df.where(F.col(key) <= F.lit(last)).distinct().orderBy(key)
 
 
