@@ -109,3 +109,32 @@ def test_smallest_distinct_with_massive_copies(spark):
     df = spark.createDataFrame(rows, "id long, v string").repartition(3)
     assert [r["id"] for r in smallest_distinct(df, 3, widen_limit=4).collect()] == [1, 2, 3]
     assert [r["id"] for r in smallest_distinct(df, 2).collect()] == [1, 2]
+
+
+def test_read_jsonl_fails_on_a_bad_line(spark):
+    from threadlens.schemas import STORY_EXTRACT
+    from threadlens.sources.extracts import read_jsonl
+
+    folder = scratch()
+    path = os.path.join(folder, "stories.jsonl")
+    with open(path, "w", encoding="utf-8") as fh:
+        # Made-up extract lines; the second is truncated on purpose.
+        fh.write('{"id": 1, "title": "a"}\n{"id": 2, "title": \n')
+    with pytest.raises(Exception):
+        read_jsonl(spark, path, STORY_EXTRACT).collect()
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('{"id": 1, "title": "a", "kids": [2]}\n{"id": 3}\n')
+    rows = read_jsonl(spark, path, STORY_EXTRACT).collect()
+    assert [(r["id"], r["title"]) for r in rows] == [(1, "a"), (3, None)]
+
+
+def test_scan_table_reads_catalog_tables_with_declared_types(spark):
+    from threadlens.sources.tables import scan_table
+
+    df = spark.createDataFrame([(1, "7", "x")], "id int, score string, extra string")
+    df.createOrReplaceTempView("raw_stories_for_scan")
+    got = scan_table(spark, "raw_stories_for_scan", "stories")
+    assert got.columns[:3] == ["id", "by", "score"] and len(got.columns) == 12
+    row = got.first()
+    assert row["id"] == 1 and row["score"] == 7 and row["title"] is None
+    assert dict(got.dtypes)["score"] == "bigint"
