@@ -4,7 +4,8 @@ Each ``NAME.sql`` states in plain SQL what the query ``NAME`` returns over
 tables registered under their own names (``stories``, ``comments``,
 ``story_lines``, ``pair_lines``).  Shared pieces are written once and
 substituted: ``{{name}}`` inserts ``name.sql`` as a subquery,
-``{{tokens(expr)}}`` and ``{{trigrams(expr)}}`` the tokenizer,
+``{{tokens(expr)}}`` and ``{{trigrams(expr)}}`` the tokenizer (``{{runs_of(col)}}``
+gives the trigrams of a token-list column),
 ``{{stats}}`` the five statistics of a column ``value`` and
 ``{{stop_words}}`` the stop-word list.
 """
@@ -39,7 +40,11 @@ def _tokens(expr: str) -> str:
 
 
 def _trigrams(expr: str) -> str:
-    t = _tokens(expr)
+    return _runs_of(_tokens(expr))
+
+
+def _runs_of(t: str) -> str:
+    """Trigrams of a token list; pass a column so the list is not recomputed."""
     return (f"(CASE WHEN len({t}) >= 3 THEN list_transform(range(1, len({t}) - 1), "
             f"lambda i: ({t})[i] || ' ' || ({t})[i + 1] || ' ' || ({t})[i + 2]) ELSE [] END)")
 
@@ -104,6 +109,8 @@ def sql_text(name: str) -> str:
             return _tokens(arg)
         if key == "trigrams":
             return _trigrams(arg)
+        if key == "runs_of":
+            return _runs_of(arg)
         if key == "stats":
             return STATS
         if key == "stop_words":

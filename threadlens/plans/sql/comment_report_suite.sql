@@ -6,8 +6,8 @@ obs AS (
     SELECT unnest(list_distinct({{tokens(text_1)}})) AS w, score FROM p WHERE score IS NOT NULL AND text_1 <> '')
   WHERE NOT list_contains({{stop_words}}, w)
   UNION ALL
-  SELECT 'content/trigrams/scores_by_comment_trigrams', unnest({{trigrams(text_1)}}), score
-  FROM p WHERE score IS NOT NULL AND text_1 <> ''
+  SELECT 'content/trigrams/scores_by_comment_trigrams', unnest({{runs_of(_t)}}), score
+  FROM (SELECT score, {{tokens(text_1)}} AS _t FROM p WHERE score IS NOT NULL AND text_1 <> '') z
 )
 SELECT report, key, {{stats}}
 FROM obs

@@ -7,14 +7,14 @@ obs AS (
     SELECT unnest(list_distinct({{tokens(text_1)}})) AS w, score FROM p WHERE score IS NOT NULL AND text_1 <> '')
   WHERE NOT list_contains({{stop_words}}, w)
   UNION ALL
-  SELECT 'content/trigrams/scores_by_comment_trigrams', unnest({{trigrams(text_1)}}), score
-  FROM p WHERE score IS NOT NULL AND text_1 <> ''
+  SELECT 'content/trigrams/scores_by_comment_trigrams', unnest({{runs_of(_t)}}), score
+  FROM (SELECT score, {{tokens(text_1)}} AS _t FROM p WHERE score IS NOT NULL AND text_1 <> '') z
   UNION ALL
-  SELECT 'content/trigrams/scores_by_text_trigrams' AS report, unnest({{trigrams(text)}}) AS key, score AS value
-  FROM s WHERE score IS NOT NULL AND text <> ''
+  SELECT 'content/trigrams/scores_by_text_trigrams' AS report, unnest({{runs_of(_t)}}) AS key, score AS value
+  FROM (SELECT score, {{tokens(text)}} AS _t FROM s WHERE score IS NOT NULL AND text <> '') x
   UNION ALL
-  SELECT 'content/trigrams/scores_by_title_trigrams', unnest({{trigrams(title)}}), score
-  FROM s WHERE score IS NOT NULL AND title IS NOT NULL
+  SELECT 'content/trigrams/scores_by_title_trigrams', unnest({{runs_of(_t)}}), score
+  FROM (SELECT score, {{tokens(title)}} AS _t FROM s WHERE score IS NOT NULL AND title IS NOT NULL) y
   UNION ALL
   SELECT 'content/word/scores_by_word_text', w, score FROM (
     SELECT unnest(list_distinct({{tokens(text)}})) AS w, score FROM s WHERE score IS NOT NULL AND text <> '')

@@ -1,7 +1,7 @@
 SELECT trigram, {{stats}}
 FROM (
-  SELECT unnest({{trigrams(text)}}) AS trigram, score AS value
-  FROM {{clean_stories}}
-  WHERE score IS NOT NULL AND text <> ''
+  SELECT unnest({{runs_of(_t)}}) AS trigram, score AS value
+  FROM (SELECT score, {{tokens(text)}} AS _t FROM {{clean_stories}}
+        WHERE score IS NOT NULL AND text <> '') x
 ) t
 GROUP BY trigram
