@@ -74,6 +74,8 @@ def test_hour_scores_stream_equals_batch(spark, tables):
     run_in_two_sessions(landing, arrivals(stories, 4), start)
     assert_same_rows(streaming.read_report(spark, target, ["hour"]).collect(),
                      reports.hour_scores(stories).collect())
+    compacted = streaming.compact_report(spark, target, ["hour"], landing.path("compacted"))
+    assert_same_rows(spark.read.parquet(compacted).collect(), reports.hour_scores(stories).collect())
 
 
 def test_story_dedup_stream_keeps_each_id_once(spark, tables):

@@ -123,6 +123,17 @@ def read_report(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
             .where(F.col("_latest") == 1).drop("_latest", EPOCH))
 
 
+def compact_report(spark: SparkSession, target: str, keys: list[str], into: str) -> str:
+    """Write the current report at ``target`` (each key's latest row) to a new folder.
+
+    Appended batches accumulate; a long-running report is compacted by pointing
+    readers at a compacted copy.  Nothing is deleted: retiring the old folder
+    is left to the storage's own retention.
+    """
+    read_report(spark, target, keys).write.mode("errorifexists").parquet(into)
+    return into
+
+
 def start_report(observations: DataFrame, keys: list[str], target: str, checkpoint: str,
                  trigger: Trigger | None = None, name: str = "report") -> StreamingQuery:
     """Keep ``keys`` + mean, variance, max, min, count of ``value`` current at ``target``."""
