@@ -19,7 +19,7 @@ from threadlens.functions.text import (
 
 __all__ = [
     "BUCKET_LABELS", "DOMAIN_PATTERN", "SCORE_EDGES", "SEPARATOR", "calendar_parts",
-    "default_stop_words", "distinct_tokens", "domain", "drop_stop_words", "explode_trigrams", "explode_words",
-    "keep_http_links", "normalized", "score_bucket", "text_trigrams", "tokens", "trigrams", "with_calendar", "with_domain",
-    "with_score_bucket", "with_tokens",
+    "default_stop_words", "distinct_tokens", "domain", "drop_stop_words", "explode_trigrams",
+    "explode_words", "keep_http_links", "normalized", "score_bucket", "text_trigrams",
+    "tokens", "trigrams", "with_calendar", "with_domain", "with_score_bucket", "with_tokens",
 ]
