@@ -92,3 +92,11 @@ def test_mega_thread_join_partition_is_split(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_command_line_lists_every_job():
+    from threadlens.__main__ import available_jobs
+
+    catalog = available_jobs()
+    assert {"title_word_scores", "story_report_suite", "stream_hour_scores"} <= set(catalog)
+    assert all(doc for doc in catalog.values())
