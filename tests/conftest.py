@@ -30,7 +30,7 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
                .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-               .config("threadlens.output.dir", os.path.join(scratch, "output"))
+               .config("spark.threadlens.output.dir", os.path.join(scratch, "output"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))

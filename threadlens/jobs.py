@@ -17,7 +17,7 @@ from threadlens.operators.cleaning import clean_stories as _clean_stories
 from threadlens.plans import approx, extracts, foundations, learning, reports, suites, threads, trends
 from threadlens.plans.reports import Report
 from threadlens.schemas import PAIR_EXTRACT, STORIES
-from threadlens.session import fresh_folder, join_path
+from threadlens.session import fresh_folder, join_path, report_format
 from threadlens.sources.extracts import load_pair_extract as load_pair_lines
 from threadlens.sources.extracts import load_story_extract as load_story_lines
 from threadlens.sources.extracts import quarantine_extract_lines as quarantine_lines
@@ -26,8 +26,9 @@ from threadlens.sources.tables import read_comments, read_lines, read_stories, t
 from threadlens.streaming.jobs import as_glob
 
 
-def _saved(spark: SparkSession, report: Report, result: DataFrame, fmt: str = "json") -> DataFrame:
+def _saved(spark: SparkSession, report: Report, result: DataFrame) -> DataFrame:
     """Save an ordered report in its own folder and return it as read back."""
+    fmt = report_format(spark)
     root = fresh_folder(spark, report.name)
     path = write_report(result, root, report.folder, fmt)
     return report.order(spark.read.schema(result.schema).format(fmt).load(path))
@@ -255,13 +256,15 @@ def quarantine_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def story_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the story extract and save all twelve story reports under a fresh output folder."""
     root = fresh_folder(spark, "story_report_suite")
-    return suites.story_report_suite(read_lines(spark, data_dir, "story_lines"), root)
+    return suites.story_report_suite(read_lines(spark, data_dir, "story_lines"), root,
+                                     report_format(spark))
 
 
 def comment_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the pair export and save the three comment reports under a fresh output folder."""
     root = fresh_folder(spark, "comment_report_suite")
-    return suites.comment_report_suite(read_lines(spark, data_dir, "pair_lines"), root)
+    return suites.comment_report_suite(read_lines(spark, data_dir, "pair_lines"), root,
+                                       report_format(spark))
 
 
 def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,7 +273,8 @@ def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     story_rows = _clean_stories(stories, ["score", "time", "title", "url", "text", "descendants",
                                           "author"])
     pairs = foundations.story_comment_pairs(stories, comments, ["score"], ["author", "text"])
-    return suites.run_reports(story_rows, pairs, fresh_folder(spark, "run_reports"))
+    return suites.run_reports(story_rows, pairs, fresh_folder(spark, "run_reports"),
+                              report_format(spark))
 
 
 def extract_hourly_mean_score(spark: SparkSession, data_dir: str) -> DataFrame:

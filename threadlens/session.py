@@ -15,7 +15,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Session key naming the root under which jobs save reports and extracts.
-OUTPUT_ROOT_KEY = "threadlens.output.dir"
+OUTPUT_ROOT_KEY = "spark.threadlens.output.dir"
+# Session key naming the file format of saved reports (json, parquet, ...).
+REPORT_FORMAT_KEY = "spark.threadlens.report.format"
 
 RECOMMENDED_CONF = {
     # Re-plan at run time: coalesce small shuffle partitions, split skewed
@@ -77,6 +79,11 @@ def output_root(spark: SparkSession) -> str:
     return join_path(ensure_checkpoint_dir(spark), "threadlens-output")
 
 
+def report_format(spark: SparkSession) -> str:
+    """File format for saved reports: the session setting, JSON by default."""
+    return spark.conf.get(REPORT_FORMAT_KEY, None) or "json"
+
+
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A folder path under the output root that no earlier run used."""
     return join_path(output_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
