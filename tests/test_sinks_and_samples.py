@@ -138,3 +138,21 @@ def test_scan_table_reads_catalog_tables_with_declared_types(spark):
     row = got.first()
     assert row["id"] == 1 and row["score"] == 7 and row["title"] is None
     assert dict(got.dtypes)["score"] == "bigint"
+
+
+def test_independent_items_can_orphan_linked_items_cannot(spark, sf001):
+    from threadlens.sources.tables import read_comments, read_stories
+
+    stories, comments = read_stories(spark, sf001), read_comments(spark, sf001)
+
+    def orphans(items):
+        story_ids = {r["id"] for r in items.where("type = 'story'").select("id").collect()}
+        parents = [r["parent"] for r in items.where("type = 'comment'").select("parent").collect()]
+        return len(parents), sum(p not in story_ids for p in parents)
+
+    n_ind, orphan_ind = orphans(extract_items_independent(
+        stories, comments, block_fraction=0.5, fraction=0.5, block_size=200))
+    n_link, orphan_link = orphans(extract_items_linked(
+        stories, comments, block_fraction=0.5, fraction=0.5, block_size=200))
+    assert n_ind > 0 and orphan_ind > 0
+    assert n_link > 0 and orphan_link == 0
