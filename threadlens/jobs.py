@@ -89,11 +89,6 @@ def _story_report(spark: SparkSession, data_dir: str, report: Report) -> DataFra
     return _saved(spark, report, report.from_stories(read_stories(spark, data_dir)))
 
 
-def _pair_report(spark: SparkSession, data_dir: str, report: Report) -> DataFrame:
-    result = report.from_tables(read_stories(spark, data_dir), read_comments(spark, data_dir))
-    return _saved(spark, report, result)
-
-
 def text_trigram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score statistics per three-word phrase of story bodies, most frequent first."""
     return _story_report(spark, data_dir, reports.TEXT_TRIGRAMS)
@@ -162,12 +157,16 @@ def commenter_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comment_word_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of the stories on which each word is used in direct comments."""
-    return _pair_report(spark, data_dir, reports.COMMENT_WORDS)
+    result = reports.comment_word_scores(read_stories(spark, data_dir),
+                                         read_comments(spark, data_dir))
+    return _saved(spark, reports.COMMENT_WORDS, result)
 
 
 def comment_trigram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of the stories on which each phrase is used in direct comments."""
-    return _pair_report(spark, data_dir, reports.COMMENT_TRIGRAMS)
+    result = reports.comment_trigram_scores(read_stories(spark, data_dir),
+                                            read_comments(spark, data_dir))
+    return _saved(spark, reports.COMMENT_TRIGRAMS, result)
 
 
 def hourly_mean_score(spark: SparkSession, data_dir: str) -> DataFrame:

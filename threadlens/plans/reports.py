@@ -272,11 +272,39 @@ def commenter_scores(stories: DataFrame, comments: DataFrame) -> DataFrame:
     return COMMENTERS.order(group_stats(obs, ["commenter"], "value", weight="comments"))
 
 
+def _weighted_by_story(per_story: DataFrame, stories: DataFrame, key: str) -> DataFrame:
+    """Join (parent, key, comments) counts to clean stories: (key, score, comments)."""
+    story_rows = clean_stories(stories, ["score"])
+    joined = story_rows.join(per_story, story_rows["id"] == per_story["parent"])
+    return joined.select(key, F.col("score").alias("value"), "comments")
+
+
+def comment_words_per_story(comments: DataFrame) -> DataFrame:
+    """(parent, word, comments): clean non-empty comments per story holding each non-stop word."""
+    texts = clean_comments(comments, ["parent", "text"]).where(F.col("text") != "")
+    words = texts.select("parent", F.explode(F.array_distinct(tokens("text"))).alias("word"))
+    words = words.where(~F.col("word").isin(list(default_stop_words())))
+    return words.groupBy("parent", "word").agg(F.count(F.lit(1)).alias("comments"))
+
+
 def comment_word_scores(stories: DataFrame, comments: DataFrame) -> DataFrame:
-    return COMMENT_WORDS.from_tables(stories, comments)
+    """Scores of the stories on which each word is used in direct comments.
+
+    Words are counted per story before the join: each comment contributes its
+    distinct non-stop words only, so far fewer bytes cross the join than the
+    comment text, and a mega-thread is one row per distinct word.
+    """
+    obs = _weighted_by_story(comment_words_per_story(comments), stories, "word")
+    return COMMENT_WORDS.order(group_stats(obs, ["word"], "value", weight="comments"))
 
 
 def comment_trigram_scores(stories: DataFrame, comments: DataFrame) -> DataFrame:
+    """Scores of the stories on which each trigram is used in direct comments, by occurrence.
+
+    Joined before exploding: trigram rows would outweigh the text they come
+    from (every token starts, continues and ends a run), so counting them per
+    story first would shuffle more, not less.
+    """
     return COMMENT_TRIGRAMS.from_tables(stories, comments)
 
 
