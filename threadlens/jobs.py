@@ -502,3 +502,8 @@ def thread_reply_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 def story_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds from posting to the thread's latest comment, per score range."""
     return threads.story_lifetime(read_comments(spark, data_dir), read_stories(spark, data_dir))
+
+
+def site_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score statistics per site, pooling spellings of one domain."""
+    return trends.site_scores(read_stories(spark, data_dir))

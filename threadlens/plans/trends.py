@@ -194,3 +194,13 @@ def commenter_reach(stories: DataFrame, comments: DataFrame) -> DataFrame:
         F.max(F.when(F.col("story_author").isNotNull(), F.col("n"))).alias("_top"))
     return reach.select("commenter", "comments", "authors",
                         (F.col("_top") / F.col("comments")).alias("top_author_share"))
+
+
+def site_scores(stories: DataFrame) -> DataFrame:
+    """Score statistics per site: the link domain lower-cased, with a leading ``www.`` of
+    any case removed, so spellings of one site (``CodeHarbor.example``,
+    ``codeharbor.example``, ``WWW.codeharbor.example``) pool together."""
+    rows = _domains(stories, ["score"])
+    site = F.regexp_replace(F.lower(F.col("domain")), r"^www\.", "")
+    obs = rows.select(site.alias("site"), "score")
+    return group_stats(obs, ["site"], "score").orderBy(F.desc("mean"), F.asc("site"))
