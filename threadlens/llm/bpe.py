@@ -18,6 +18,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from threadlens.llm.graph import with_texts
 from threadlens.llm.hashing import texts_in_slices
 
 # Unicode's white space; Python's own \s has four control characters more.
@@ -28,7 +29,7 @@ PATTERN = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p
 CHUNK = re.compile(rf"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 TOGETHER = 64
 """Matches of more bytes are merged one by one with a heap, in time near their length."""
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 18
 """Chunks whose ids a task remembers before it starts afresh."""
 
 
@@ -162,7 +163,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     A null or empty text has no tokens.  Repeated rows stay repeated; other columns of
     ``documents`` are ignored.
     """
-    return documents.select("doc_id", "text").mapInArrow(
+    return with_texts(documents).select("doc_id", "text").mapInArrow(
         _encoder(Merges(ranks)), "doc_id long, token_ids array<int>")
 
 

@@ -1,4 +1,4 @@
-"""Connected components of a link table, as repeated joins on Spark."""
+"""What several operators need of Spark: checkpoints, sized joins, connected components."""
 
 from __future__ import annotations
 
@@ -8,6 +8,20 @@ from pyspark.sql import functions as F
 from threadlens.session import ensure_checkpoint_dir
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def with_texts(documents: DataFrame, rows: int = 500) -> DataFrame:
+    """``documents``, in a session that hands texts to Python in batches of at most ``rows``.
+
+    Texts may be long, and a task holds several copies of a batch.  A lower setting stays.
+    """
+    conf = documents.sparkSession.conf
+    if not 0 < int(conf.get(BATCH_ROWS)) <= rows:
+        conf.set(BATCH_ROWS, str(rows))
+    return documents
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """``frame`` written to the session's checkpoint folder, which every executor can read."""
     ensure_checkpoint_dir(frame.sparkSession)

@@ -68,7 +68,7 @@ class Words:
         return at, mixed(total[at])
 
 
-def texts_in_slices(texts: pa.Array, most_bytes: int = 2 << 20) -> Iterator[tuple[int, pa.Array]]:
+def texts_in_slices(texts: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[int, pa.Array]]:
     """Consecutive slices of a string column of about ``most_bytes``, with their first row.
 
     A longer text makes a slice of its own, whole.

@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadlens.llm.graph import checkpointed
+from threadlens.llm.graph import checkpointed, with_texts
 
 FEATURES = 1 << 15
 SAMPLE = 400
@@ -68,7 +68,7 @@ class Classifier:
     """A model learnt from ``doc_id, text, lang``; rows with a null text or language teach nothing."""
 
     def __init__(self, learning: DataFrame):
-        learning = learning.where("text != '' and lang is not null")
+        learning = with_texts(learning).where("text != '' and lang is not null")
         counted = (learning.select("text").mapInArrow(_document_counts, "feature long, n long")
                    .groupBy("feature").agg(F.sum("n").alias("n")).toPandas())
         frequency = np.zeros(FEATURES + 1)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.graph import checkpointed, sized_for_join
+from threadlens.llm.graph import checkpointed, sized_for_join, with_texts
 from threadlens.llm.hashing import mixed, texts_in_slices, utf8, words
 from threadlens.llm.sieve import Sieve
 
@@ -91,7 +91,7 @@ def without_boilerplate(documents: DataFrame) -> DataFrame:
     Every row stays, with all its columns; null and empty texts stay as they are.  A column that
     is already called ``dropped_lines`` is replaced.
     """
-    documents = documents.drop("dropped_lines").withColumn("_row", F.xxhash64("doc_id", "text"))
+    documents = with_texts(documents).drop("dropped_lines").withColumn("_row", F.xxhash64("doc_id", "text"))
     texts = documents.select("_row", "text")
     leaves = sized_for_join(_recurring(texts.mapInArrow(
         lambda batches: _leaves(batches, None), "row long, leaf long"), "leaf"))

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.graph import checkpointed, connected_components
+from threadlens.llm.graph import checkpointed, connected_components, with_texts
 from threadlens.llm.hashing import mixed, texts_in_slices, words
 from threadlens.llm.sieve import Sieve
 
@@ -191,7 +191,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     Rows without words, and null texts, have an empty set and link with nothing.  Repeated
     rows stay repeated; other columns of ``documents`` are ignored.
     """
-    documents = documents.select("doc_id", "text")
+    documents = with_texts(documents).select("doc_id", "text")
     described = checkpointed(
         documents.select("doc_id", "text", _row_id(documents).alias("row")).mapInArrow(
             _described, "doc_id long, row long, class long, n_shingles long, "

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.graph import checkpointed, sized_for_join
+from threadlens.llm.graph import checkpointed, sized_for_join, with_texts
 
 ORDER, CLASSES = 3, 64
 PUNCTUATION = ".,;:!?'\"-()|#*$%&/=_"
@@ -134,7 +134,7 @@ def judged(documents: DataFrame, trusted_ids: DataFrame, tail: float = 0.001) ->
     Null and empty texts count as average.  Columns of the two names are replaced.
     """
     ids = sized_for_join(trusted_ids.select("doc_id").distinct())
-    trusted = documents.join(ids, "doc_id", "left_semi").select("text", F.coalesce("lang", F.lit("")).alias("lang"))
+    trusted = with_texts(documents).join(ids, "doc_id", "left_semi").select("text", F.coalesce("lang", F.lit("")).alias("lang"))
     model = Model(trusted)
     if model.empty:
         return model.score(documents).withColumn("accepted", F.lit(True))

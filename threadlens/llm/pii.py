@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.llm.graph import with_texts
+
 KINDS = ("email", "ip", "card", "phone")
 SECRET = "secret"
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -156,7 +158,7 @@ def find_private(documents: DataFrame) -> DataFrame:
     ``spans`` is an array of ``kind, start, end`` in code points, end exclusive, by kind and then
     start.  Null and empty texts have none.  Spans of kind ``secret`` never overlap others.
     """
-    classifier = SpanClassifier(documents)
+    classifier = SpanClassifier(with_texts(documents))
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, known = (*KINDS, SECRET), {}

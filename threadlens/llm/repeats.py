@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.graph import checkpointed
+from threadlens.llm.graph import checkpointed, with_texts
 from threadlens.llm.hashing import texts_in_slices, utf8, words
 from threadlens.llm.sieve import Sieve
 
@@ -125,7 +125,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     Rows with the same ``doc_id`` are not earlier than each other; other columns are ignored.
     """
     spark = documents.sparkSession
-    documents = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text")
+    documents = with_texts(documents).select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text")
     shards = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     hits = checkpointed(
         documents.where("doc_id is not null").mapInArrow(
