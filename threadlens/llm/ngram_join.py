@@ -33,6 +33,7 @@ SHINGLE = 5
 SIMILAR = 75
 BANDS, ROWS = 64, 3
 SIGNATURE_LONGS = 16
+TILE = 4096
 _FACTORS = (mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
 _MIX = mixed(np.arange(1000, 1000 + BANDS, dtype=np.uint64))
 
@@ -160,28 +161,58 @@ def _allowed(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(_may_link("left", "right")).select("a", "b")
 
 
+def _tiles(table: pa.Table) -> pa.Table:
+    """Pairs within each of some tiles whose signatures allow a link, between different groups."""
+    tile, classes, groups, sizes, apart = (
+        table.column(name).to_numpy() for name in ("tile", "class", "group", "n_shingles", "apart"))
+    bits = np.concatenate([part.flatten().to_numpy() for part in table.column("signature").chunks]).reshape(
+        -1, SIGNATURE_LONGS).view(np.uint64)
+    order = np.lexsort((apart, tile))
+    begins = np.flatnonzero(np.concatenate([[True], np.diff(tile[order]) != 0]))
+    pairs = [np.zeros((2, 0), np.int64)]
+    for begin, end in zip(begins, np.append(begins[1:], len(order))):
+        rows = order[begin:end]
+        middle = int(np.searchsorted(apart[rows], True))
+        others = rows[:middle]
+        for one in rows[middle:] if middle else ():
+            total = sizes[others] + sizes[one]
+            differ = np.bitwise_count(bits[others] ^ bits[one]).sum(axis=1, dtype=np.int64)
+            overlap = np.minimum((total - differ) / 2, np.minimum(sizes[others], sizes[one]))
+            fits = (100 * overlap >= SIMILAR * (total - overlap)) & (groups[others] != groups[one])
+            if fits.any():
+                found = classes[others[fits]]
+                pairs.append(np.stack([np.minimum(found, classes[one]), np.maximum(found, classes[one])]))
+    a, b = np.unique(np.concatenate(pairs, axis=1), axis=1)
+    return pa.table({"a": a, "b": b})
+
+
 def _across_groups(keyed: DataFrame, classes: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs that share a key and may link but lie in different groups so far."""
+    """Pairs that share a key and may link but lie in different groups so far.
+
+    A tile holds up to some thousand classes of one key and of neighbouring size bands, and all
+    those of the key that lie outside its largest group.
+    """
     grouped = (keyed.join(groups.withColumnRenamed("node", "class"), "class", "left")
                .withColumn("group", F.coalesce("component", "class")))
     sizes = grouped.groupBy("key", "group").agg(F.count("*").alias("n"))
     mixed_keys = (sizes.groupBy("key").agg(F.max_by("group", F.struct("n", "group")).alias("largest"),
-                                           F.count("*").alias("groups")).where("groups > 1"))
-    tiles = (grouped.join(mixed_keys, "key")
-             .join(classes.select("class", "n_shingles", "signature"), "class")
-             .withColumn("size_band", F.floor(F.log("n_shingles") / math.log(100 / SIMILAR)))
-             .select("key", "size_band", "class", "group", "largest", "n_shingles", "signature"))
-    tiles = checkpointed(tiles)
-    apart = tiles.where("group != largest").alias("left")
-    near = tiles.withColumn("size_band", F.explode(F.expr(
-        "array(size_band - 1, size_band, size_band + 1)"))).alias("right")
-    outside = F.col("right.group") == F.col("right.largest")
-    return (apart.join(near, ["key", "size_band"])
-            .where(F.col("left.group") != F.col("right.group"))
-            .where(outside | (F.col("left.class") < F.col("right.class")))
-            .where(_may_link("left", "right"))
-            .select(F.least("left.class", "right.class").alias("a"),
-                    F.greatest("left.class", "right.class").alias("b")).distinct())
+                                           F.count("*").alias("groups"),
+                                           F.ceil(F.sum("n") / TILE).cast("int").alias("tiles"))
+                  .where("groups > 1"))
+    members = checkpointed(
+        grouped.join(mixed_keys, "key").join(classes.select("class", "n_shingles", "signature"), "class")
+        .withColumn("band", F.floor(F.log("n_shingles") / math.log(100 / SIMILAR)))
+        .withColumn("own", F.pmod(F.xxhash64("class"), F.col("tiles")).cast("int"))
+        .select("key", "band", "own", "tiles", "class", "group", "largest", "n_shingles", "signature"))
+    columns = ["class", "group", "n_shingles", "signature"]
+    near = members.select(F.xxhash64("key", "band", "own").alias("tile"), *columns, F.lit(False).alias("apart"))
+    apart = (members.where("group != largest")
+             .withColumn("band", F.explode(F.expr("array(band - 1, band, band + 1)")))
+             .withColumn("own", F.explode(F.expr("sequence(0, tiles - 1)")))
+             .select(F.xxhash64("key", "band", "own").alias("tile"), *columns, F.lit(True).alias("apart")))
+    bundles = 4 * int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (near.unionByName(apart).groupBy(F.pmod("tile", F.lit(bundles)).alias("bundle"))
+            .applyInArrow(_tiles, "a long, b long").distinct())
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
