@@ -129,7 +129,7 @@ def judged(documents: DataFrame, trusted_ids: DataFrame, tail: float = 0.001) ->
     """``documents`` with ``perplexity`` and ``accepted``.
 
     ``trusted_ids`` holds the ``doc_id`` of documents known to be good.  ``tail`` is the share of
-    them that each of a language's two limits may cut off.  Languages without trusted
+    them beyond each of the two quantiles that set a language's limits.  Languages without trusted
     documents use the limits of all; without any trusted document everything is accepted.
     Null and empty texts count as average.  Columns of the two names are replaced.
     """
@@ -139,11 +139,12 @@ def judged(documents: DataFrame, trusted_ids: DataFrame, tail: float = 0.001) ->
     if model.empty:
         return model.score(documents).withColumn("accepted", F.lit(True))
     scores = checkpointed(model.score(trusted).select("lang", "perplexity"))
-    limits = F.percentile_approx("perplexity", F.array(F.lit(tail), F.lit(1 - tail)), F.lit(10000))
+    limits = F.percentile_approx("perplexity", F.array(F.lit(tail), F.lit(0.5), F.lit(1 - tail)), F.lit(10000))
     general = scores.agg(limits).first()[0]
     by_language = sized_for_join(scores.groupBy(F.col("lang").alias("_lang")).agg(limits.alias("_limits")))
-    low, high = (F.coalesce(F.col("_limits")[at], F.lit(general[at])) for at in (0, 1))
+    low, middle, high = (F.coalesce(F.col("_limits")[at], F.lit(general[at])) for at in range(3))
     scored = model.score(documents)
+    # The model has seen the trusted texts, so others may lie twice as far from the median.
     return (scored.join(by_language, F.coalesce("lang", F.lit("")) == F.col("_lang"), "left")
-            .withColumn("accepted", F.col("perplexity").between(low, high))
+            .withColumn("accepted", F.col("perplexity").between(2 * low - middle, 2 * high - middle))
             .select(*[name for name in scored.columns if name != "accepted"], "accepted"))
