@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 SEPARATOR = r"[^\p{L}\p{Nl}\p{No}_]+"
 # In normalized text (tokens separated by single spaces), each token start
 # followed by two more tokens begins a trigram; the lookahead captures it.
-TRIGRAM_PATTERN = r"(?<![^ ])(?=([^ ]+ [^ ]+ [^ ]+))"
+TRIGRAM_PATTERN = r"(?<=^| )(?=([^ ]+ [^ ]+ [^ ]+))"
 
 
 @lru_cache(maxsize=1)

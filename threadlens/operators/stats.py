@@ -65,8 +65,12 @@ def finish_stats(agg: DataFrame, keys: list[str], integral: bool = True) -> Data
     if integral:
         s, q = F.col("_s"), F.col("_q")
         mean = s.cast("double") / n.cast("double")
-        variance = (n.cast("decimal(38,0)") * q - s * s).cast("double") / (
-            n.cast("double") * n.cast("double"))
+        # Taken around the rounded mean, the sums stay within decimal range for any long values.
+        whole = n.cast("decimal(20,0)")
+        centre = F.round(s / whole, 0).cast("decimal(20,0)")
+        squares = (q - 2 * centre * s + whole * centre * centre).cast("double") / n.cast("double")
+        offset = (s - whole * centre).cast("double") / n.cast("double")
+        variance = squares - offset * offset
     else:
         mean, variance = F.col("_mean"), F.col("_var")
     return agg.select(

@@ -26,7 +26,7 @@ from threadlens.session import ensure_checkpoint_dir
 PENDING, ROOTED, BROKEN = 0, 1, 2
 
 
-def resolve_roots(comments: DataFrame, stories: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_roots(comments: DataFrame, stories: DataFrame) -> DataFrame:
     """One row per distinct comment id: ``id, root_id, depth``.
 
     ``depth`` counts the links followed (1 for a direct reply to a story).
@@ -50,11 +50,7 @@ def resolve_roots(comments: DataFrame, stories: DataFrame, max_rounds: int = 64)
     ).checkpoint()
 
     pending_count = state.where(F.col("status") == PENDING).count()
-    rounds = 0
     while pending_count:
-        if rounds == max_rounds:
-            raise RuntimeError(f"threads not resolved after {max_rounds} rounds")
-        rounds += 1
         pending = state.where(F.col("status") == PENDING)
         target = state.select(
             F.col("id").alias("_tid"), F.col("status").alias("_tstatus"),

@@ -94,37 +94,15 @@ def extract_items_linked(stories: DataFrame, comments: DataFrame, block_fraction
     return union_items(story_rows, comments_on(clean_comments(sampled), story_rows))
 
 
-def smallest_distinct(df: DataFrame, n: int, key: str = "id", widen_limit: int = 64) -> DataFrame:
+def smallest_distinct(df: DataFrame, n: int, key: str = "id") -> DataFrame:
     """Distinct rows holding the ``n`` smallest keys, ordered by key (rows sharing a key are copies).
 
-    A distributed top-k over the key column alone finds the n-th smallest
-    distinct key, widening the k while copies crowd the top.  If copies still
-    crowd it at ``widen_limit`` times ``n``, the keys are de-duplicated first
-    (a partial aggregate collapses copies map-side) and the top-k runs on
-    distinct keys, so no single task ever receives a mass of copies.  A range
-    filter on the key, which Parquet can answer from row-group statistics,
-    then fetches the rows.
+    Keys are de-duplicated by a partial aggregate, so a mass of copies never meets in one
+    task, and a distributed top-k finds the n-th smallest.  A range filter on the key, which
+    Parquet can answer from row-group statistics, then fetches the rows.
     """
-    if n <= 0:
-        return df.limit(0)
     keys = df.select(key).where(F.col(key).isNotNull())
-    take, last = n, None
-    while take <= n * widen_limit:
-        found = keys.orderBy(key).limit(take).agg(
-            F.count(F.lit(1)).alias("rows"), F.countDistinct(key).alias("keys"),
-            F.max(key).alias("last")).first()
-        if found["rows"] == 0:
-            return df.limit(0)
-        if found["keys"] == n or (found["keys"] < n and found["rows"] < take):
-            last = found["last"]
-            break
-        if found["keys"] > n:
-            last = keys.orderBy(key).limit(take).distinct().orderBy(key).limit(n).agg(
-                F.max(key)).first()[0]
-            break
-        take *= 2
-    if last is None:
-        last = keys.distinct().orderBy(key).limit(n).agg(F.max(key)).first()[0]
+    last = keys.distinct().orderBy(key).limit(n).agg(F.max(key)).first()[0]
     return df.where(F.col(key) <= F.lit(last)).distinct().orderBy(key)
 
 

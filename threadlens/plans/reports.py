@@ -78,8 +78,8 @@ class Report:
         if len(self.keys) == 1:
             name, kind = self.keys[0]
             return [F.col(column).cast(kind).alias(name)]
-        parts = F.split(F.col(column), "-")
-        return [parts.getItem(i).cast(kind).alias(name) for i, (name, kind) in enumerate(self.keys)]
+        parts = [F.regexp_extract(column, r"^(-?[0-9]+)-([0-9]+)$", i + 1) for i in range(len(self.keys))]
+        return [F.when(part != "", part).cast(kind).alias(name) for part, (name, kind) in zip(parts, self.keys)]
 
 
 # ---------------------------------------------------------------- observations

@@ -41,7 +41,10 @@ def _field_type(key: str) -> Column:
 
 
 def _validity(schema: T.StructType) -> Column:
-    checks = [F.col("_v").isNotNull(), F.col("line").rlike(_OBJECT_LINE)]
+    # Parsing stops after the first value; only a single one also parses inside a list and an object.
+    checks = [F.col("_v").isNotNull(), F.col("line").rlike(_OBJECT_LINE),
+              F.expr("try_parse_json('[' || line || ']')").isNotNull(),
+              F.expr("""try_parse_json('{"v":' || line || '}')""").isNotNull()]
     for field in schema.fields:
         expected, _ = _KIND_OF[field.dataType]
         kind = _field_type(field.name)
