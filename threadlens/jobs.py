@@ -22,7 +22,7 @@ from threadlens.sources.extracts import load_pair_extract as load_pair_lines
 from threadlens.sources.extracts import load_story_extract as load_story_lines
 from threadlens.sources.extracts import quarantine_extract_lines as quarantine_lines
 from threadlens.sources.sinks import write_jsonl, write_jsonl_batches, write_report
-from threadlens.sources.tables import read_comments, read_lines, read_stories, table_path
+from threadlens.sources.tables import read_comments, read_lines, read_stories, scan_table, table_path
 from threadlens.streaming.jobs import as_glob
 
 
@@ -507,3 +507,9 @@ def story_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score statistics per site, pooling spellings of one domain."""
     return trends.site_scores(read_stories(spark, data_dir))
+
+
+def commenter_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of comments per commenter, over the loaded comments and those posted since."""
+    since = scan_table(spark, table_path(data_dir, "comment_feed"), "comments")
+    return trends.commenter_sessions(read_comments(spark, data_dir).unionByName(since))

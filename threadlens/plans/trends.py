@@ -204,3 +204,19 @@ def site_scores(stories: DataFrame) -> DataFrame:
     site = F.regexp_replace(F.lower(F.col("domain")), r"^www\.", "")
     obs = rows.select(site.alias("site"), "score")
     return group_stats(obs, ["site"], "score").orderBy(F.desc("mean"), F.asc("site"))
+
+
+def commenter_sessions(comments: DataFrame, silence: int = 3600) -> DataFrame:
+    """Per commenter, bursts of comments with at least ``silence`` seconds between two bursts.
+
+    Comments of one author and second are counted before they are put in order.
+    """
+    moments = (clean_comments(comments, ["author", "time"])
+               .where("author is not null and time is not null")
+               .groupBy(F.col("author").alias("commenter"), "time").agg(F.count("*").alias("n")))
+    order = Window.partitionBy("commenter").orderBy("time")
+    opens = F.coalesce(F.col("time") - F.lag("time").over(order) >= silence, F.lit(True)).cast("int")
+    return (moments.withColumn("opens", opens).withColumn("burst", F.sum("opens").over(order))
+            .groupBy("commenter", "burst")
+            .agg(F.min("time").alias("started"), F.max("time").alias("ended"), F.sum("n").alias("comments"))
+            .drop("burst"))
