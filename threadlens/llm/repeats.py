@@ -63,8 +63,8 @@ def _dealt(shards: int):
     return dealt
 
 
-def _repeated(table: pa.Table) -> pa.Table:
-    """The windows of one shard that an earlier document holds, by row."""
+def _later(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Row and place of the windows of one shard that an earlier document holds."""
     parts = {name: [value.as_py() for value in table.column(name)] for name in table.column_names[1:]}
     hashed = np.zeros((sum(map(len, parts["hashes"])) // _HASH_BYTES, 8), np.uint8)
     hashed[:, :_HASH_BYTES] = np.frombuffer(b"".join(parts.pop("hashes")), np.uint8).reshape(-1, _HASH_BYTES)
@@ -78,10 +78,33 @@ def _repeated(table: pa.Table) -> pa.Table:
     later[order] = ids[order] > np.repeat(first, np.diff(np.append(begin, len(ids))))
     places = np.concatenate([_numbers(value, np.uint32) for value in parts["places"]])[later]
     rows = np.repeat(np.frombuffer(b"".join(parts["rows"]), np.int64), counts)[later]
-    ends = np.flatnonzero(np.diff(rows)) + 1 if len(rows) else np.zeros(0, np.int64)
-    bounds = np.concatenate([[0], ends, [len(rows)]]) if len(rows) else np.zeros(1, np.int64)
-    return pa.table({"row": rows[bounds[:-1]], "places": pa.ListArray.from_arrays(
-        pa.array(bounds.astype(np.int32)), pa.array(places.astype(np.int32)))})
+    return rows, places
+
+
+def _repeated(parts: int):
+    def repeated(table: pa.Table) -> pa.Table:
+        """What ``_later`` finds, packed by the part that each row belongs to."""
+        rows, places = _later(table)
+        part = rows % parts
+        order = np.argsort(part, kind="stable")
+        bounds = np.searchsorted(part[order], np.arange(parts + 1))
+        held = np.flatnonzero(np.diff(bounds))
+        mine = [order[bounds[number]:bounds[number + 1]] for number in held]
+        return pa.table({"part": pa.array(held, pa.int64()),
+                         "rows": pa.array([rows[at].tobytes() for at in mine], pa.binary()),
+                         "places": pa.array([_planes(places[at]) for at in mine], pa.binary())})
+
+    return repeated
+
+
+def _gathered(table: pa.Table) -> pa.Table:
+    """All places of each row of one part."""
+    rows = np.concatenate([np.frombuffer(value.as_buffer(), np.int64) for value in table.column("rows")])
+    places = np.concatenate([_numbers(value.as_py(), np.uint32) for value in table.column("places")])
+    order = np.argsort(rows, kind="stable")
+    begins = np.flatnonzero(np.concatenate([[True], np.diff(rows[order]) != 0]))
+    return pa.table({"row": rows[order][begins], "places": pa.ListArray.from_arrays(
+        pa.array(np.append(begins, len(rows)).astype(np.int32)), pa.array(places[order].astype(np.int32)))})
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,11 +153,11 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     hits = checkpointed(
         documents.where("doc_id is not null").mapInArrow(
             _dealt(shards), "shard int, hashes binary, places binary, counts binary, ids binary, rows binary")
-        .groupBy("shard").applyInArrow(_repeated, "row long, places array<int>"))
-    places = hits.groupBy("row").agg(F.flatten(F.collect_list("places")).alias("places"))
+        .groupBy("shard").applyInArrow(_repeated(shards), "part long, rows binary, places binary")
+        .groupBy("part").applyInArrow(_gathered, "row long, places array<int>"))
     wanted = Sieve(hits, "row")
     schema = "doc_id long, row long, text string"
-    touched = documents.mapInArrow(_split_by(wanted, True), schema).join(places, "row", "left")
+    touched = documents.mapInArrow(_split_by(wanted, True), schema).join(hits, "row", "left")
     clean = (documents.mapInArrow(_split_by(wanted, False), schema)
              .withColumn("places", F.lit(None).cast("array<int>")))
     return touched.select("doc_id", "text", "places").unionByName(clean.select("doc_id", "text", "places")) \
