@@ -123,3 +123,19 @@ def test_equal_token_bags_get_equal_predictions(spark):
         if i in preds:
             by_title.setdefault(frozenset(t.lower().split()), set()).add(round(preds[i], 9))
     assert all(len(v) == 1 for v in by_title.values())
+
+
+def test_topics_follow_separate_vocabularies(spark):
+    """Made-up stories from three vocabularies, and one without any word."""
+    themes = ["kernel scheduler thread mutex", "oven flour yeast bread", "orbit rocket lunar probe"]
+    rows = [(number, " ".join(themes[number % 3].split()[:3 + number // 3 % 2]), "body" if number else None)
+            for number in range(1, 61)] + [(99, "", "")]
+    stories = spark.createDataFrame(
+        [(number, title, "http://a.example", text, None, None) for number, title, text in rows],
+        "id long, title string, url string, text string, dead boolean, deleted boolean")
+    topic = {row["id"]: row["topic"] for row in learning.title_topic_clusters(stories, topics=3).collect()}
+    assert topic.pop(99) is None
+    assert len(topic) == 60
+    found = [{topic[number] for number in topic if number % 3 == theme} for theme in range(3)]
+    assert [len(each) for each in found] == [1, 1, 1]
+    assert len(set.union(*found)) == 3

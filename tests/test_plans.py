@@ -8,7 +8,7 @@ import os
 import pytest
 
 from threadlens.plans import reports, trends
-from threadlens.plans.foundations import story_comment_pairs
+from threadlens.plans.foundations import comments_on_clean_stories, story_comment_pairs
 from threadlens.sources.tables import read_comments, read_stories
 from tests.conftest import data_root
 
@@ -86,6 +86,9 @@ def test_mega_thread_join_partition_is_split(spark):
         df = reports.COMMENT_WORDS.from_tables(read_stories(spark, data), read_comments(spark, data))
         df.collect()
         assert "SortMergeJoin(skew=true)" in plan_text(df)
+        replies = comments_on_clean_stories(read_stories(spark, data), read_comments(spark, data))
+        replies.collect()
+        assert "SortMergeJoin(skew=true)" in plan_text(replies)
     finally:
         for k, v in previous.items():
             if v is None:

@@ -65,12 +65,21 @@ def live_titled(stories: DataFrame) -> DataFrame:
     return drop_placeholder(drop_dead(stories), "title")
 
 
+def usable_stories(stories: DataFrame) -> DataFrame:
+    """Stories a report may use, copies included.
+
+    Testing whether an id is among them needs no de-duplication, and without it adaptive
+    execution can split the join partition of a story with very many comments.
+    """
+    return drop_contentless(live_titled(stories))
+
+
 def clean_stories(stories: DataFrame, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
     """Stories a report may use: not dead, titled, with a link or body; each id once.
 
     ``columns`` limits the output to the columns a caller needs (plus ``id``).
     """
-    return dedupe_by_id(drop_contentless(live_titled(stories)), columns)
+    return dedupe_by_id(usable_stories(stories), columns)
 
 
 def clean_comments(comments: DataFrame,

@@ -18,6 +18,8 @@ executor recomputes one round, not the whole chain of joins.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,21 +35,19 @@ def resolve_roots(comments: DataFrame, stories: DataFrame) -> DataFrame:
     """
     spark = comments.sparkSession
     ensure_checkpoint_dir(spark)
-    edges = comments.select("id", "parent").dropDuplicates(["id"])
-    story_ids = stories.select(F.col("id").alias("_sid")).distinct().withColumn("_is_story", F.lit(True))
-    comment_ids = edges.select(F.col("id").alias("_cid")).withColumn("_is_comment", F.lit(True))
-
-    first = (edges
-             .join(story_ids, edges["parent"] == story_ids["_sid"], "left")
-             .join(comment_ids, edges["parent"] == comment_ids["_cid"], "left"))
-    state = first.select(
-        "id",
-        F.when(F.col("_is_story"), F.lit(ROOTED))
-         .when(F.col("_is_comment"), F.lit(PENDING))
-         .otherwise(F.lit(BROKEN)).alias("status"),
-        F.col("parent").alias("ptr"),
-        F.lit(1).cast("int").alias("hops"),
-    ).checkpoint()
+    edges = comments.groupBy("id").agg(F.min("parent").alias("parent"))
+    # Ids are tested as they come: a side without a de-duplication of its own leaves the
+    # partition of a parent with very many replies divisible.
+    story_ids = stories.select(F.col("id").alias("_sid"))
+    comment_ids = comments.select(F.col("id").alias("_cid"))
+    on_story, on_comment = F.col("parent") == F.col("_sid"), F.col("parent") == F.col("_cid")
+    others = edges.join(story_ids, on_story, "left_anti")
+    sorted_out = [(edges.join(story_ids, on_story, "left_semi"), ROOTED),
+                  (others.join(comment_ids, on_comment, "left_semi"), PENDING),
+                  (others.join(comment_ids, on_comment, "left_anti"), BROKEN)]
+    state = reduce(DataFrame.unionByName, [
+        rows.select("id", F.lit(status).alias("status"), F.col("parent").alias("ptr"), F.lit(1).alias("hops"))
+        for rows, status in sorted_out]).checkpoint()
 
     pending_count = state.where(F.col("status") == PENDING).count()
     while pending_count:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from threadlens.functions.calendar import calendar_parts
 from threadlens.functions.links import domain, keep_http_links
 from threadlens.functions.text import default_stop_words, tokens
-from threadlens.operators.cleaning import clean_comments, clean_stories
+from threadlens.operators.cleaning import clean_stories, drop_dead, drop_placeholder, usable_stories
+from threadlens.operators.threads import comments_on
 from threadlens.plans.reports import comments_per_story
 
 
@@ -24,20 +25,22 @@ def approx_distinct_commenters(stories: DataFrame, comments: DataFrame) -> DataF
 
     Counted exactly in two aggregation steps: clean comments are reduced to
     distinct (parent, commenter) pairs before the join (a partial aggregate,
-    and the hot story's rows spread over many such keys), the pairs are joined
-    to clean story ids, then counted per story.
+    and the hot story's rows spread over many such keys), the pairs on clean
+    stories are kept, then counted per story.
     """
     per_name = comments_per_story(comments, ["author"])
-    story_ids = clean_stories(stories, [])
-    joined = story_ids.join(per_name, story_ids["id"] == per_name["parent"])
-    return joined.groupBy("id").agg(F.count("author").cast("long").alias("commenters"))
+    return (comments_on(per_name, usable_stories(stories)).groupBy(F.col("parent").alias("id"))
+            .agg(F.count("author").cast("long").alias("commenters")))
 
 
 def approx_monthly_active_users(stories: DataFrame, comments: DataFrame,
                                 rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct authors of clean stories and clean comments per month (UTC)."""
-    s = clean_stories(stories, ["author", "time"]).select("author", "time")
-    c = clean_comments(comments, ["author", "time"]).select("author", "time")
+    """Estimated distinct authors of clean stories and clean comments per month (UTC).
+
+    Copies of a row don't change a distinct count, so they stay.
+    """
+    s = usable_stories(stories).select("author", "time")
+    c = drop_placeholder(drop_dead(comments), "text").select("author", "time")
     items = s.unionByName(c).where(F.col("time").isNotNull())
     cal = calendar_parts("time")
     return (items.groupBy(cal["year"].alias("year"), cal["month"].alias("month"))

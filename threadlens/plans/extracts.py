@@ -18,6 +18,7 @@ from threadlens.operators.cleaning import (
     clean_stories,
     drop_timestamps,
     live_titled,
+    usable_stories,
 )
 from threadlens.operators.sampling import sample_blocks, sample_rows
 from threadlens.operators.threads import comments_on, join_comments, union_items
@@ -79,7 +80,7 @@ def extract_items_independent(stories: DataFrame, comments: DataFrame,
     samples use different salts.
     """
     story_rows = clean_stories(sample_rows(stories, "id", fraction, "items-stories"))
-    parents = clean_stories(sample_rows(stories, "id", fraction, "items-parents"), [])
+    parents = usable_stories(sample_rows(stories, "id", fraction, "items-parents"))
     sampled = _sampled_comments(comments, Draw(block_fraction, "items-blocks"),
                                 Draw(fraction, "items-comments"), block_size)
     return union_items(story_rows, comments_on(clean_comments(sampled), parents))
@@ -88,10 +89,10 @@ def extract_items_independent(stories: DataFrame, comments: DataFrame,
 def extract_items_linked(stories: DataFrame, comments: DataFrame, block_fraction: float = 0.01,
                          fraction: float = 0.1, block_size: int = 1000) -> DataFrame:
     """Sampled clean stories, plus sampled clean comments on exactly those stories (no orphans)."""
-    story_rows = clean_stories(sample_rows(stories, "id", fraction, "items-stories"))
+    drawn = sample_rows(stories, "id", fraction, "items-stories")
     sampled = _sampled_comments(comments, Draw(block_fraction, "items-blocks"),
                                 Draw(fraction, "items-comments"), block_size)
-    return union_items(story_rows, comments_on(clean_comments(sampled), story_rows))
+    return union_items(clean_stories(drawn), comments_on(clean_comments(sampled), usable_stories(drawn)))
 
 
 def smallest_distinct(df: DataFrame, n: int, key: str = "id") -> DataFrame:

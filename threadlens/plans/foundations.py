@@ -13,7 +13,7 @@ from threadlens.functions.buckets import score_bucket
 from threadlens.functions.calendar import calendar_parts
 from threadlens.functions.links import domain, keep_http_links
 from threadlens.functions.text import tokens
-from threadlens.operators.cleaning import clean_comments, clean_stories
+from threadlens.operators.cleaning import clean_comments, clean_stories, usable_stories
 from threadlens.operators.threads import comments_on, join_comments, union_items
 
 
@@ -32,7 +32,7 @@ def story_comment_pairs(stories: DataFrame, comments: DataFrame,
 
 def comments_on_clean_stories(stories: DataFrame, comments: DataFrame) -> DataFrame:
     """Clean comments whose parent is a clean story, without the story's columns."""
-    return comments_on(clean_comments(comments), clean_stories(stories))
+    return comments_on(clean_comments(comments), usable_stories(stories))
 
 
 def forum_items(stories: DataFrame, comments: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ hash rule, so the split is reproducible.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, HashingTF
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -60,29 +60,29 @@ def title_score_regression(stories: DataFrame, num_features: int = 1 << 18,
     return scored.select("id", F.col("prediction").cast("double").alias("prediction"))
 
 
-def title_topic_clusters(stories: DataFrame, topics: int = 10, vocabulary: int = 1 << 14,
+def title_topic_clusters(stories: DataFrame, topics: int = 10, num_features: int = 1 << 16,
                          iterations: int = 20, seed: int = 7) -> DataFrame:
-    """Topic of each clean story from the non-stop words of its title and body (LDA).
+    """``id, topic`` of each clean story, by the non-stop words of its title and body.
 
-    Returns ``id, topic, weight`` where ``weight`` is the story's share of its
-    strongest topic.  The vocabulary is capped by ``vocabulary`` (the most
-    frequent words), which bounds the model held on the driver.
+    Words are weighted by how few stories hold them, and k-means groups stories by direction.
+    Every word counts, hashed into ``num_features`` places, and every story takes part in the
+    fit.  A story without words has a null topic.
     """
     ensure_checkpoint_dir(stories.sparkSession)
     clean = clean_stories(stories, ["title", "text"])
-    words = clean.select("id", F.concat(F.coalesce(tokens("title"), F.array().cast("array<string>")),
-                                        F.coalesce(tokens("text"), F.array().cast("array<string>")))
-                         .alias("words"))
+    none = F.array().cast("array<string>")
     stop = list(default_stop_words())
-    # The vocabulary pass and every online-LDA iteration read these words again;
-    # a checkpoint tokenizes once and survives a lost executor.
-    words = words.select("id", F.filter("words", lambda w: ~w.isin(stop)).alias("words")).checkpoint()
-    cv = CountVectorizer(inputCol="words", outputCol="tf", vocabSize=vocabulary, minDF=2.0)
-    counted = cv.fit(words).transform(words)
-    lda = LDA(k=topics, maxIter=iterations, seed=seed, optimizer="online",
-              featuresCol="tf", topicDistributionCol="mix")
-    mixed = lda.fit(counted).transform(counted)
-    mix = vector_to_array("mix")
-    best = F.array_max(mix)
-    return mixed.select("id", (F.array_position(mix, best) - 1).cast("int").alias("topic"),
-                        best.alias("weight"))
+    words = F.filter(F.concat(F.coalesce(tokens("title"), none), F.coalesce(tokens("text"), none)),
+                     lambda word: (word != "") & ~word.isin(stop))
+    # Every iteration reads the words again; a checkpoint tokenizes once and survives a lost executor.
+    words = clean.select("id", words.alias("words")).checkpoint()
+    worded, wordless = words.where(F.size("words") > 0), words.where(F.size("words") == 0)
+    wordless = wordless.select("id", F.lit(None).cast("int").alias("topic"))
+    if worded.isEmpty():
+        return wordless
+    counted = HashingTF(inputCol="words", outputCol="counts", numFeatures=num_features).transform(worded)
+    weighted = IDF(inputCol="counts", outputCol="weights").fit(counted).transform(counted)
+    examples = Normalizer(inputCol="weights", outputCol="features").transform(weighted).select("id", "features")
+    examples = examples.checkpoint()
+    model = KMeans(k=topics, maxIter=iterations, seed=seed, initSteps=5).fit(examples)
+    return model.transform(examples).select("id", F.col("prediction").alias("topic")).unionByName(wordless)
