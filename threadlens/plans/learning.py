@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.feature import IDF, HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -82,7 +82,9 @@ def title_topic_clusters(stories: DataFrame, topics: int = 10, num_features: int
         return wordless
     counted = HashingTF(inputCol="words", outputCol="counts", numFeatures=num_features).transform(worded)
     weighted = IDF(inputCol="counts", outputCol="weights").fit(counted).transform(counted)
-    examples = Normalizer(inputCol="weights", outputCol="features").transform(weighted).select("id", "features")
-    examples = examples.checkpoint()
-    model = KMeans(k=topics, maxIter=iterations, seed=seed, initSteps=5).fit(examples)
+    # Words that every story holds weigh nothing; the constant gives such stories a direction too.
+    weighted = weighted.withColumn("constant", F.lit(0.001))
+    examples = (VectorAssembler(inputCols=["weights", "constant"], outputCol="features")
+                .transform(weighted).select("id", "features").checkpoint())
+    model = KMeans(k=topics, maxIter=iterations, seed=seed, initSteps=5, distanceMeasure="cosine").fit(examples)
     return model.transform(examples).select("id", F.col("prediction").alias("topic")).unionByName(wordless)
