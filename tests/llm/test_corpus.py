@@ -137,6 +137,28 @@ def test_near_vectors_equal_brute_force(spark):
     assert all(found[number]["n_links"] == 0 and found[number]["kept"] for number in range(100, 105))
 
 
+def test_chains_of_near_vectors_stay_whole(spark):
+    random = np.random.default_rng(8)
+    rows = []
+    for chain in range(60):
+        flat = np.linalg.qr(random.standard_normal((16, 2)))[0]
+        ids = (12 * chain + random.permutation(12)).tolist()
+        for step, number in enumerate(ids):
+            rows.append((number, (flat @ [np.cos(0.3 * step), np.sin(0.3 * step)]).tolist()))
+    units = np.array([vector for _, vector in rows])
+    near = units @ units.T >= 0.9
+    group = np.arange(len(rows))
+    for _ in range(len(rows)):
+        lower = np.where(near, group, len(rows)).min(axis=1)
+        if (lower == group).all():
+            break
+        group = lower
+    first = {held: min(number for (number, _), own in zip(rows, group) if own == held) for held in set(group)}
+    found = embeddings.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {row["vec_id"]: row["component_id"] for row in found} == {
+        number: first[held] for (number, _), held in zip(rows, group)}
+
+
 def test_recurring_lines_go_and_copies_stay(spark):
     own = [" ".join(prose(seed, 30)) for seed in range(100, 120)]
     rows = [(number, f"{text}\nPage {number} of 20 printed") for number, text in enumerate(own)]

@@ -84,14 +84,31 @@ def _estimated(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return estimate + error[:, None].astype(np.float32) * np.sqrt(1 - LIMIT ** 2) >= LIMIT - 1e-5
 
 
+def _joined(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``roots`` after each pair's groups have become one; a root is its own root."""
+    while True:
+        a, b = roots[left], roots[right]
+        apart = a != b
+        if not apart.any():
+            return roots
+        roots = roots.copy()
+        np.minimum.at(roots, np.maximum(a, b)[apart], np.minimum(a, b)[apart])
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+
+
 def _tile(table: pa.Table) -> pa.Table:
-    """Links within one tile: two chunks of the vectors that share a key."""
+    """Links within one tile: two chunks of the vectors that share a key.
+
+    Each linked class comes with the number of its links and the root of the group that links
+    within the tile form, so the rows connect all that the links do.
+    """
     sizes = np.array([len(value.as_buffer()) for value in table.column("unit")])
-    out = {"class": [], "n": [], "lowest": []}
     classes, side = (table.column(name).to_numpy() for name in ("class", "side"))
     copies, number = table.column("copies").to_numpy(), table.column("number")[0].as_py()
     keys = np.stack([row.values.to_numpy()[:number + 1] for row in table.column("keys")])
     same_chunk = not side.any()
+    n, roots = np.zeros(len(classes), np.int64), np.arange(len(classes))
     for size in np.unique(sizes):
         left = np.flatnonzero((sizes == size) & (side == 0))
         right = left if same_chunk else np.flatnonzero((sizes == size) & (side == 1))
@@ -114,14 +131,11 @@ def _tile(table: pa.Table) -> pa.Table:
             for earlier in range(number):
                 fresh &= keys[i, earlier] != keys[j, earlier]
             i, j = i[fresh], j[fresh]
-            for one, other in ((i, j), (j, i)):
-                order = np.argsort(one, kind="stable")
-                own, first = np.unique(one[order], return_index=True)
-                if len(own):
-                    out["class"].append(classes[own])
-                    out["n"].append(np.add.reduceat(copies[other[order]], first))
-                    out["lowest"].append(np.minimum.reduceat(classes[other[order]], first))
-    return pa.table({name: np.concatenate(values or [np.zeros(0, np.int64)]) for name, values in out.items()})
+            np.add.at(n, i, copies[j])
+            np.add.at(n, j, copies[i])
+            roots = _joined(roots, i, j)
+    linked = np.flatnonzero(n)
+    return pa.table({"class": classes[linked], "n": n[linked], "root": classes[roots[linked]]})
 
 
 def near_vectors(vectors: DataFrame) -> DataFrame:
@@ -145,9 +159,9 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
         "number", "key", "class", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"),
         (F.col("own") > F.col("other")).cast("int").alias("side"))
     found = checkpointed(met.join(classes, "class").groupBy("number", "key", "a", "b").applyInArrow(
-        _tile, "class long, n long, lowest long"))
+        _tile, "class long, n long, root long"))
     links = found.groupBy("class").agg(F.sum("n").alias("n"))
-    groups = connected_components(found, "class", "lowest").withColumnRenamed("node", "class")
+    groups = connected_components(found, "class", "root").withColumnRenamed("node", "class")
     named = (rows.select("vec_id", "class").join(classes.select("class", "copies"), "class", "left")
              .join(links, "class", "left").join(groups, "class", "left")
              .withColumn("group", F.coalesce("component", "class")))
