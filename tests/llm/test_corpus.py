@@ -168,6 +168,17 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert kept == dict(rows) | dict(enumerate(own))
 
 
+def test_recurring_lines_go_from_short_texts_and_near_copies_stay(spark):
+    footer = " ".join(prose(70, 25))
+    rows = [(number, f"{' '.join(prose(200 + number, 15))}\n{footer}") for number in range(20)]
+    copied = prose(71, 200)
+    rows += [(100 + number, "\n".join([" ".join(copied[:100]), " ".join(copied[100:]), f"{prose(300 + number, 1)[0]} end"]))
+             for number in range(15)]
+    kept = {row["doc_id"]: row["text"] for row in line_templates.without_boilerplate(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert kept == {number: text.removesuffix(f"\n{footer}") for number, text in rows}
+
+
 def test_noise_is_rejected_and_trusted_text_is_not(spark):
     random = np.random.default_rng(5)
     rows = [(number, " ".join(random.choice(BASE[:40], 80)), "en") for number in range(60)]

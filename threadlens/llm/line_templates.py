@@ -4,8 +4,8 @@ Lines are parsed by a tree of fixed depth: their number of words, then their fir
 lead to a leaf.  Words with digits count as one variable field everywhere.  In a leaf that many
 documents reach, a position that no word fills in most of its lines is a variable field too, so
 lines that differ only there share a template.  Lines whose template occurs in many documents
-are dropped, except where they make up most of a document: that is a copy, which
-near-duplicate removal should see whole.
+are dropped.  Copies and near-copies of one text count as one document, so a text that was
+copied often stays whole.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from threadlens.llm.graph import checkpointed, sized_for_join, with_texts
 from threadlens.llm.hashing import mixed, texts_in_slices, utf8, words
+from threadlens.llm.ngram_join import near_duplicates
 from threadlens.llm.sieve import Sieve
 
 LEADING = 3
@@ -63,10 +64,10 @@ def _leaves(batches: Iterator[pa.RecordBatch], wanted: Sieve | None) -> Iterator
                 names=["row", "leaf", "line", "size", "tokens"])
 
 
-def _recurring(rows: DataFrame, key: str) -> DataFrame:
+def _recurring(rows: DataFrame, *key: str) -> DataFrame:
     """The values of ``key`` that occur in enough different rows."""
-    return (rows.select(key, "row").distinct().groupBy(key).agg(F.count("*").alias("rows"))
-            .where(F.col("rows") >= DOCUMENTS).select(key))
+    return (rows.select(*key, "row").distinct().groupBy(*key).agg(F.count("*").alias("rows"))
+            .where(F.col("rows") >= DOCUMENTS).select(*key))
 
 
 def _with_template(lines: DataFrame) -> DataFrame:
@@ -85,28 +86,44 @@ def _with_template(lines: DataFrame) -> DataFrame:
         "template", F.xxhash64("leaf", F.when(fits & fixed, F.col("fields")).otherwise(F.col("tokens"))))
 
 
+def _without_copies(parsed: DataFrame, texts: DataFrame) -> DataFrame:
+    """``parsed`` with near-copies of one text under one ``row``, the old one in ``own``.
+
+    Only texts made up mostly of recurring lines can be copies of many others.
+    """
+    recurring = parsed.join(_recurring(parsed, "leaf", "template"), ["leaf", "template"])
+    covered = (recurring.select("row", "line", "size").distinct()
+               .groupBy(F.col("row").alias("_row")).agg(F.sum("size").alias("_size")))
+    suspects = checkpointed(texts.join(sized_for_join(covered), "_row").where(2 * F.col("_size") >= F.octet_length("text"))
+                            .select(F.col("_row").alias("doc_id"), "text").distinct())
+    parsed = parsed.withColumn("own", F.col("row"))
+    if suspects.isEmpty():
+        return parsed
+    groups = sized_for_join(near_duplicates(suspects).where("component_id != doc_id").select(
+        F.col("doc_id").alias("row"), "component_id"))
+    return parsed.join(groups, "row", "left").withColumn("row", F.coalesce("component_id", "row")).drop("component_id")
+
+
 def without_boilerplate(documents: DataFrame) -> DataFrame:
     """``documents`` with ``text`` freed of recurring lines, and the number of ``dropped_lines``.
 
     Every row stays, with all its columns; null and empty texts stay as they are.  A column that
     is already called ``dropped_lines`` is replaced.
     """
-    documents = with_texts(documents).drop("dropped_lines").withColumn("_row", F.xxhash64("doc_id", "text"))
+    documents = with_texts(documents).drop("dropped_lines").withColumn("_row", F.xxhash64("text"))
     texts = documents.select("_row", "text")
     leaves = sized_for_join(_recurring(texts.mapInArrow(
         lambda batches: _leaves(batches, None), "row long, leaf long"), "leaf"))
     wanted = Sieve(leaves, "leaf")
     lines = checkpointed(texts.mapInArrow(
         lambda batches: _leaves(batches, wanted),
-        "row long, leaf long, line int, size long, tokens array<long>").join(leaves, "leaf"))
-    parsed = _with_template(lines)
-    parsed = checkpointed(parsed.select("row", "line", "size", "template").distinct())
-    boilerplate = parsed.join(_recurring(parsed, "template"), "template")
-    dropped = sized_for_join(boilerplate.groupBy(F.col("row").alias("_row")).agg(
-        F.collect_set("line").alias("_lines"), F.sum("size").alias("_size")))
-    partly = 2 * F.col("_size") < F.octet_length("text")
+        "row long, leaf long, line int, size long, tokens array<long>").join(leaves, "leaf").distinct())
+    parsed = _without_copies(checkpointed(_with_template(lines).select("row", "leaf", "line", "size", "template").distinct()), texts)
+    boilerplate = parsed.join(_recurring(parsed, "leaf", "template"), ["leaf", "template"])
+    dropped = sized_for_join(boilerplate.groupBy(F.col("own").alias("_row")).agg(
+        F.collect_set("line").alias("_lines")))
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, at: ~F.array_contains("_lines", at)), "\n")
-    columns = [F.when(partly, kept).otherwise(F.col("text")).alias("text") if name == "text" else F.col(name)
-               for name in documents.columns if name != "_row"]
-    count = F.when(partly, F.size("_lines")).otherwise(0).alias("dropped_lines")
+    columns = [F.when(F.col("_lines").isNotNull(), kept).otherwise(F.col("text")).alias("text")
+               if name == "text" else F.col(name) for name in documents.columns if name != "_row"]
+    count = F.when(F.col("_lines").isNotNull(), F.size("_lines")).otherwise(0).alias("dropped_lines")
     return documents.join(dropped, "_row", "left").select(*columns, count)
