@@ -179,6 +179,17 @@ def test_recurring_lines_go_from_short_texts_and_near_copies_stay(spark):
     assert kept == {number: text.removesuffix(f"\n{footer}") for number, text in rows}
 
 
+def test_lines_of_several_templates_with_the_same_beginning_go(spark):
+    names = prose(72, 180)
+    forms = ("This page was written by {}", "This page was edited for {}", "This page was checked with {}")
+    days = ("Monday", "Tuesday", "Friday")
+    rows = [(number, f"{' '.join(prose(400 + number, 30))}\n{forms[number % 3].format(name)}\n"
+                     f"This page was {('seen', 'sent')[number % 2]} by {name} on {days[number // 2 % 3]}")
+            for number, name in enumerate(names)]
+    kept = line_templates.without_boilerplate(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row["doc_id"]: row["text"] for row in kept} == {number: text.split("\n")[0] for number, text in rows}
+
+
 def test_noise_is_rejected_and_trusted_text_is_not(spark):
     random = np.random.default_rng(5)
     rows = [(number, " ".join(random.choice(BASE[:40], 80)), "en") for number in range(60)]

@@ -1,11 +1,12 @@
 """Removing boilerplate lines: lines of one template that recur across documents.
 
 Lines are parsed by a tree of fixed depth: their number of words, then their first three words,
-lead to a leaf.  Words with digits count as one variable field everywhere.  In a leaf that many
-documents reach, a position that no word fills in most of its lines is a variable field too, so
-lines that differ only there share a template.  Lines whose template occurs in many documents
-are dropped.  Copies and near-copies of one text count as one document, so a text that was
-copied often stays whole.
+lead to a leaf.  Words with digits count as one variable field everywhere.  A leaf holds any
+number of templates, each made of fixed words and variable fields.  Words that few lines of the
+leaf have at their place can only fill a field; others may be fixed words or frequent values of
+a field, so a line is tried with several templates.  Lines with a template that occurs in many
+documents are dropped.  Copies and near-copies of one text count as one document, so a text
+that was copied often stays whole.
 """
 
 from __future__ import annotations
@@ -70,20 +71,41 @@ def _recurring(rows: DataFrame, *key: str) -> DataFrame:
             .where(F.col("rows") >= DOCUMENTS).select(*key))
 
 
-def _with_template(lines: DataFrame) -> DataFrame:
-    """Each line's ``template``: its leaf's if the line fits it, else the line's own words."""
-    filled = (lines.select("leaf", F.posexplode("tokens").alias("at", "token"))
-              .groupBy("leaf", "at", "token").agg(F.count("*").alias("n"))
-              .groupBy("leaf", "at").agg(F.max_by("token", F.struct("n", "token")).alias("token"),
-                                         (2 * F.max("n") >= F.sum("n")).alias("fixed")))
-    leaves = filled.groupBy("leaf").agg(F.transform(
-        F.array_sort(F.collect_list(F.struct("at", F.when(F.col("fixed"), F.col("token")).alias("token")))),
-        lambda place: place["token"]).alias("fields"))
-    fits = F.forall(F.zip_with("tokens", "fields", lambda own, field: F.coalesce(own == field, F.lit(True))),
-                    lambda same: same)
-    fixed = F.size(F.array_compact("fields")) >= FIXED * F.size("fields")
-    return lines.join(checkpointed(leaves), "leaf").withColumn(
-        "template", F.xxhash64("leaf", F.when(fits & fixed, F.col("fields")).otherwise(F.col("tokens"))))
+def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The templates that each line may belong to, as hashes of their fixed words.
+
+    Words come as ``n, hash``, rarest first, without those too rare to be fixed.  Any one of
+    them may be a field as well, or several of the rarest.
+    """
+    for batch in batches:
+        row, leaf, line, size, length, fixed = batch.columns
+        offsets = fixed.offsets.to_numpy()
+        hashes = fixed.values.field("hash").to_numpy()
+        found = []
+        for begin, end, count in zip(offsets[:-1], offsets[1:], length.to_numpy()):
+            own = hashes[begin:end]
+            whole, spare = np.bitwise_xor.reduce(own), int(end - begin - np.ceil(FIXED * count))
+            parts = [[whole]]
+            if spare > 0:
+                parts += [whole ^ own, whole ^ np.bitwise_xor.accumulate(own[:spare])[1:]]
+            found.append(np.concatenate(parts))
+        if found:
+            at = pa.array(np.repeat(np.arange(len(found)), [len(part) for part in found]))
+            yield pa.RecordBatch.from_arrays(
+                [row.take(at), leaf.take(at), line.take(at), size.take(at), pa.array(np.concatenate(found))],
+                names=["row", "leaf", "line", "size", "template"])
+
+
+def _with_templates(lines: DataFrame) -> DataFrame:
+    """``row, leaf, line, size, template`` for each template that a line may belong to."""
+    words_at = lines.select("row", "leaf", "line", "size", F.size("tokens").alias("length"),
+                            F.posexplode("tokens").alias("at", "token"))
+    often = sized_for_join(words_at.groupBy("leaf", "at", "token").agg(F.count("*").alias("n"))
+                           .where(F.col("n") >= DOCUMENTS))
+    fixed = (words_at.join(often, ["leaf", "at", "token"]).groupBy("row", "leaf", "line", "size", "length")
+             .agg(F.array_sort(F.collect_list(F.struct("n", F.xxhash64("at", "token").alias("hash")))).alias("fixed"))
+             .where(F.size("fixed") >= FIXED * F.col("length")))
+    return fixed.mapInArrow(_templates, "row long, leaf long, line int, size long, template long")
 
 
 def _without_copies(parsed: DataFrame, texts: DataFrame) -> DataFrame:
@@ -118,7 +140,7 @@ def without_boilerplate(documents: DataFrame) -> DataFrame:
     lines = checkpointed(texts.mapInArrow(
         lambda batches: _leaves(batches, wanted),
         "row long, leaf long, line int, size long, tokens array<long>").join(leaves, "leaf").distinct())
-    parsed = _without_copies(checkpointed(_with_template(lines).select("row", "leaf", "line", "size", "template").distinct()), texts)
+    parsed = _without_copies(checkpointed(_with_templates(lines)), texts)
     boilerplate = parsed.join(_recurring(parsed, "leaf", "template"), ["leaf", "template"])
     dropped = sized_for_join(boilerplate.groupBy(F.col("own").alias("_row")).agg(
         F.collect_set("line").alias("_lines")))
