@@ -200,6 +200,25 @@ def test_noise_is_rejected_and_trusted_text_is_not(spark):
     assert judged.columns == ["doc_id", "text", "lang", "perplexity", "accepted"]
 
 
+def test_wrong_order_and_repeated_words_are_rejected(spark):
+    random = np.random.default_rng(9)
+    vocabulary = prose(73, 60)
+
+    def chain():
+        at, held = 0, []
+        for _ in range(80):
+            at = (2 * at + 1 + random.integers(2)) % 60
+            held.append(vocabulary[at])
+        return held
+
+    rows = [(number, " ".join(chain()), "en") for number in range(302)]
+    rows += [(400, " ".join(random.permutation(chain())), "en"), (401, " ".join([vocabulary[3]] * 80), "en"),
+             (402, " ".join(prose(74, 80)), "en")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    judged = perplexity.judged(documents, documents.where("doc_id < 300"))
+    assert {row["doc_id"] for row in judged.where("not accepted and doc_id >= 300").collect()} == {400, 401, 402}
+
+
 def test_languages_of_held_out_texts(spark, sf0001):
     documents = spark.read.parquet(os.path.join(sf0001, "documents.parquet"))
     learning = documents.where("doc_id % 2 = 0")

@@ -1,10 +1,16 @@
 """A quality filter: how surprising a document is to a language model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model of letters, each predicted from the two
-before it.  Letters fall into 64 classes, so the model has a fixed size for any amount of text,
-while its counts come from all trusted documents.  A document is rejected if its perplexity lies
-outside quantiles of the trusted documents of its language: above for noise, below for text that
-repeats itself.
+The model is an interpolated modified Kneser-Ney model of words, each predicted from the one
+before it.  Its counts come from all trusted documents and stay in Spark, however many there
+are.  Pairs that a text has held before surprise no more, so its mean surprise is multiplied by the
+share of pairs that are new.  A text's log-probability is a sum over its distinct words and word pairs, so texts are
+scored by a join with a table that holds what each word and pair adds.
+
+Texts are dealt to folds, near-copies to the same one, and each is scored by a model of the other
+folds.  So no text is judged by a model that has counted it, and trusted texts show how unseen
+good ones score.  A
+document is rejected if its perplexity lies outside quantiles of the trusted documents of its
+language: above for noise, below for text that repeats itself.
 """
 
 from __future__ import annotations
@@ -13,138 +19,176 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.llm.graph import checkpointed, sized_for_join, with_texts
+from threadlens.llm.hashing import WINDOW, mixed, texts_in_slices, words
+from threadlens.llm.sieve import Sieve
 
-ORDER, CLASSES = 3, 64
-PUNCTUATION = ".,;:!?'\"-()|#*$%&/=_"
-
-
-def _class_table() -> np.ndarray:
-    """The class of each code point below 1024; others are taken modulo 1024."""
-    classes = np.full(1024, 63, np.int32)
-    for code in range(1024):
-        letter = chr(code)
-        if letter in PUNCTUATION:
-            classes[code] = 30 + PUNCTUATION.index(letter)
-        elif "a" <= letter <= "z":
-            classes[code] = 1 + code - ord("a")
-        elif letter.isupper():
-            classes[code] = 27
-        elif letter.isdigit():
-            classes[code] = 28
-        elif letter == "\n":
-            classes[code] = 29
-        elif letter.isspace():
-            classes[code] = 0
-        elif letter.isalpha():
-            classes[code] = 50 + code % 13
-    return classes
-
-
-_TABLE = _class_table()
-
-
-def symbols(text: str) -> np.ndarray:
-    """The class of every character, after as many line breaks as the model looks back."""
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    return np.concatenate([np.full(ORDER - 1, 29, np.int32), _TABLE[codes & 1023]])
-
-
-def grams(text: str) -> np.ndarray:
-    """The number of the run of ``ORDER`` classes that ends at each character."""
-    found = symbols(text)
-    number = found[:len(found) - ORDER + 1].copy()
-    for step in range(1, ORDER):
-        number = number * CLASSES + found[step:len(found) - ORDER + 1 + step]
-    return number
-
-
-def log_probabilities(counts: np.ndarray) -> np.ndarray:
-    """``log P(last | the others)`` for every run, from the counts of all runs."""
-    tables = [counts.reshape(-1, CLASSES).astype(np.float32)]
-    for _ in range(ORDER - 1):
-        higher = tables[-1].reshape(CLASSES, -1)
-        tables.append((higher > 0).sum(axis=0, dtype=np.float32).reshape(-1, CLASSES))
-    below = np.full((1, CLASSES), 1 / CLASSES, np.float32)
-    for table in reversed(tables):
-        often = [float((table == times).sum()) for times in (1, 2, 3, 4)]
-        ratio = often[0] / max(often[0] + 2 * often[1], 1.0)
-        discounts = [0.0] + [min(max(times - (times + 1) * ratio * often[times] / max(often[times - 1], 1.0), 0.1),
-                                 times - 0.1) for times in (1, 2, 3)]
-        total = table.sum(axis=1, keepdims=True)
-        taken = np.asarray(discounts, np.float32)[np.minimum(table, 3).astype(np.int8)]
-        spare = taken.sum(axis=1, keepdims=True)
-        share = np.where(total > 0, spare / np.maximum(total, 1), 1)
-        lower = np.tile(below.reshape(-1, CLASSES), (len(table) // below.reshape(-1, CLASSES).shape[0], 1))
-        below = (table - taken) / np.maximum(total, 1) + share * lower
-    return np.log(np.maximum(below, 1e-9)).ravel().astype(np.float16)
+FOLDS = 4
+HEAD = 1 << 18
+"""Most frequent words and pairs that every task holds; the others are joined."""
+DISCOUNT = 0.5
+"""Taken from the number of words that a word follows, for words never seen."""
+_EDGE = np.uint64(1)
+
+
+def _pairs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each slice its first row and each text's fold, then each pair's text, words and key.
+
+    One edge stands before and after the words of a text, so each word is once left and once right.
+    The smallest key decides on the fold; near-copies mostly share it.
+    """
+    for begin, part in texts_in_slices(texts):
+        found = words(part)
+        held = np.flatnonzero(np.diff(found.first))
+        right = np.insert(found.hash, found.first[held + 1], _EDGE)
+        text = np.insert(found.text, found.first[held + 1], held)
+        left = np.concatenate([[_EDGE], right[:-1]]).astype(np.uint64)
+        key, fold = mixed(left * WINDOW + right), np.zeros(len(part), np.int32)
+        if len(held):
+            fold[held] = np.minimum.reduceat(key, found.first[held] + np.arange(len(held))) % np.uint64(FOLDS)
+        yield begin, fold, text, left, right, key
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(CLASSES ** ORDER, np.int64)
+    """How often each pair occurs in the texts of each fold."""
     for batch in batches:
-        for text in batch.column(0).to_pylist():
-            if text:
-                total += np.bincount(grams(text), minlength=len(total))
-    held = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], names=["gram", "n"])
+        for _, folds, text, left, right, key in _pairs(batch.column(0)):
+            fold = folds[text]
+            _, first, n = np.unique(key ^ mixed(fold.astype(np.uint64)), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(fold[first]), *(pa.array(part[first].view(np.int64)) for part in (left, right, key)), pa.array(n)],
+                names=["fold", "left", "right", "key", "n"])
 
 
-class Model:
-    """Log-probabilities of all runs, and the mean surprise of the text they were learnt from."""
+def _discounts(often: list[int]) -> list[float]:
+    """What is taken from counts of one, two and more, by how many pairs occur one to four times."""
+    ratio = often[0] / max(often[0] + 2 * often[1], 1)
+    return [min(max(times - (times + 1) * ratio * often[times] / max(often[times - 1], 1), 0.1), times - 0.1)
+            for times in (1, 2, 3)]
+
 
-    SETTLED = 100
-    """Characters of average text that every document is credited with, so that short ones vary less."""
+class Model:
+    """What each word and pair adds to a text's log-probability, for each fold left out."""
 
     def __init__(self, trusted: DataFrame):
-        counted = (trusted.select("text").mapInArrow(_counted, "gram long, n long")
-                   .groupBy("gram").agg(F.sum("n").alias("n")).toPandas())
-        counts = np.zeros(CLASSES ** ORDER, np.int64)
-        counts[counted["gram"].to_numpy(np.int64)] = counted["n"].to_numpy(np.int64)
-        self.empty = not counts.any()
-        self.logs = log_probabilities(counts)
-        self.typical = -float((self.logs.astype(np.float64) * counts).sum() / max(counts.sum(), 1))
-
-    def surprise(self, text: str | None) -> float:
-        found = self.logs[grams(text)] if text else np.zeros(0, np.float16)
-        return (self.SETTLED * self.typical - float(found.sum(dtype=np.float64))) / (self.SETTLED + len(found))
-
-    def score(self, documents: DataFrame) -> DataFrame:
-        """``documents`` with the column ``perplexity``, per letter."""
-        wider = documents.drop("perplexity").withColumn("perplexity", F.lit(None).cast("double"))
-        at, text_at = len(wider.columns) - 1, wider.columns.index("text")
+        """Learn from the ``text`` of ``trusted``."""
+        every = range(FOLDS)
+        pairs = checkpointed(
+            trusted.select("text").mapInArrow(_counted, "fold int, left long, right long, key long, n long")
+            .groupBy("key", "left", "right").agg(
+                F.sum("n").alias("n"), *(F.sum(F.when(F.col("fold") != out, F.col("n")).otherwise(0)).alias(f"n{out}")
+                                         for out in every)))
+        totals = pairs.agg(*(F.count_if(F.col(f"n{out}") == times).alias(f"n{out}_{times}")
+                             for out in every for times in range(1, 5)),
+                           *(F.count_if(F.col(f"n{out}") > 0).alias(f"pairs{out}") for out in every)).first()
+        taken = [_discounts([totals[f"n{out}_{times}"] for times in range(1, 5)]) for out in every]
+
+        def discount(out: int) -> Column:
+            n = F.col(f"n{out}")
+            return (F.when(n == 0, 0.0).when(n == 1, taken[out][0]).when(n == 2, taken[out][1])
+                    .otherwise(taken[out][2]))
+
+        lefts = pairs.groupBy(F.col("left").alias("word")).agg(F.sum("n").alias("n"), *(
+            column for out in every for column in (F.sum(f"n{out}").alias(f"total{out}"),
+                                                   F.sum(discount(out)).alias(f"spare{out}"))))
+        rights = pairs.groupBy(F.col("right").alias("word")).agg(
+            *(F.count_if(F.col(f"n{out}") > 0).alias(f"follows{out}") for out in every))
+        symbols = checkpointed(lefts.join(rights, "word"))
+        seen = symbols.agg(*(F.count_if(F.col(f"follows{out}") > 0) for out in every)).first()
+        self.empty = not any(seen)
+        unknown = [DISCOUNT * seen[out] / totals[f"pairs{out}"] / (seen[out] + 1) if seen[out] else 1.0 for out in every]
+        self.unknown = np.log(unknown)
+
+        def alone(out: int) -> Column:
+            """A word's probability after any other."""
+            return F.greatest(F.col(f"follows{out}") - DISCOUNT, F.lit(0.0)) / max(totals[f"pairs{out}"] or 0, 1) + unknown[out]
+
+        def spared(out: int) -> Column:
+            return F.when(F.col(f"total{out}") > 0, F.col(f"spare{out}") / F.col(f"total{out}")).otherwise(1.0)
+
+        def adds(values: list[Column]) -> list[Column]:
+            return [value.cast("float").alias(f"adds{out}") for out, value in enumerate(values)]
+
+        by_word = symbols.select(F.col("word").alias("key"), "n", *adds(
+            [F.log(alone(out)) + F.log(spared(out)) - float(self.unknown[out]) for out in every]))
+        by_pair = (pairs.join(symbols.select(F.col("word").alias("left"), *(f"spare{out}" for out in every)), "left")
+                   .join(symbols.select(F.col("word").alias("right"), *(alone(out).alias(f"alone{out}") for out in every)), "right")
+                   .select("key", "n", *adds([F.when(F.col(f"n{out}") > 0, F.log1p(
+                       (F.col(f"n{out}") - discount(out)) / (F.col(f"spare{out}") * F.col(f"alone{out}")))).otherwise(0.0)
+                       for out in every])))
+        table = checkpointed(by_word.unionByName(by_pair))
+        rows = table.count()
+        often = table.agg(F.percentile_approx("n", 1 - HEAD / rows, 100000)).first()[0] if rows > HEAD else 0
+        head = table.where(F.col("n") > often).drop("n").orderBy("key").toArrow()
+        self.keys = head.column("key").to_numpy()
+        self.adds = np.stack([head.column(f"adds{out}").to_numpy() for out in every])
+        self.rest = table.where(F.col("n") <= often).select("key", F.array(*(f"adds{out}" for out in every)).alias("adds"))
+
+    def score(self, texts: DataFrame) -> DataFrame:
+        """``row, perplexity`` per word for each different ``row`` of ``row, text`` that has words."""
+        keys, adds, unknown, wanted = self.keys, self.adds, self.unknown, Sieve(self.rest, "key")
 
         def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                values = np.exp([self.surprise(text) for text in batch.column(text_at).to_pylist()])
-                yield batch.set_column(at, "perplexity", pa.array(values, pa.float64()))
-
-        return wider.mapInArrow(scored, wider.schema)
+                rows = batch.column(0).to_numpy()
+                for begin, fold, text, _, right, pair in _pairs(batch.column(1)):
+                    key, count = np.concatenate([right, pair]).view(np.int64), len(fold)
+                    owner = np.concatenate([text, text])
+                    at = np.minimum(np.searchsorted(keys, key), max(len(keys) - 1, 0))
+                    known = keys[at] == key if len(keys) else np.zeros(len(key), bool)
+                    size = np.bincount(text, minlength=count)
+                    total = size * unknown[fold] + np.bincount(
+                        owner[known], adds[fold[owner[known]], at[known]], minlength=count)
+                    rest = np.flatnonzero(~known)
+                    rest = rest[wanted.holds(key[rest])]
+                    _, first, n = np.unique(mixed(key[rest].view(np.uint64)) ^ owner[rest].astype(np.uint64),
+                                            return_index=True, return_counts=True)
+                    rest, held = rest[first], np.flatnonzero(size)
+                    of = np.concatenate([held, owner[rest]])
+                    none = np.zeros(len(rest))
+                    # The mean over this many words is the mean surprise times the share of new pairs.
+                    new = np.unique(pair ^ mixed(text.astype(np.uint64)), return_index=True)[1]
+                    weight = size[held] ** 2 / np.bincount(text[new], minlength=count)[held]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(rows[begin + of]), pa.array(np.concatenate([rows[begin + held], key[rest]])),
+                         pa.array(fold[of]), pa.array(np.concatenate([0 * held, n]).astype(np.int32)),
+                         pa.array(np.concatenate([total[held], none])),
+                         pa.array(np.concatenate([weight, none]))],
+                        names=["row", "key", "fold", "n", "total", "weight"])
+
+        found = texts.select("row", "text").mapInArrow(
+            scored, "row long, key long, fold int, n int, total double, weight double")
+        # Repeated texts add to both sums alike.
+        total = F.sum(F.col("total") + F.when(F.col("n") > 0, F.col("n") * F.coalesce(
+            F.get("adds", F.col("fold")), F.lit(0.0))).otherwise(0.0))
+        return found.join(self.rest, "key", "left").groupBy("row").agg(F.exp(-total / F.sum("weight")).alias("perplexity"))
 
 
 def judged(documents: DataFrame, trusted_ids: DataFrame, tail: float = 0.001) -> DataFrame:
     """``documents`` with ``perplexity`` and ``accepted``.
 
     ``trusted_ids`` holds the ``doc_id`` of documents known to be good.  ``tail`` is the share of
-    them beyond each of the two quantiles that set a language's limits.  Languages without trusted
+    them beyond each of the two quantiles that are a language's limits.  Languages without trusted
     documents use the limits of all; without any trusted document everything is accepted.
-    Null and empty texts count as average.  Columns of the two names are replaced.
+    Null texts and texts without words count as average.  Columns of the two names are replaced.
     """
+    documents = with_texts(documents).drop("perplexity", "accepted").withColumn("_row", F.xxhash64("text"))
+    texts = documents.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), F.col("_row").alias("row"), "text")
     ids = sized_for_join(trusted_ids.select("doc_id").distinct())
-    trusted = with_texts(documents).join(ids, "doc_id", "left_semi").select("text", F.coalesce("lang", F.lit("")).alias("lang"))
-    model = Model(trusted)
+    model = Model(texts.join(ids, "doc_id", "left_semi"))
+    names = [name for name in documents.columns if name != "_row"]
     if model.empty:
-        return model.score(documents).withColumn("accepted", F.lit(True))
-    scores = checkpointed(model.score(trusted).select("lang", "perplexity"))
+        return documents.select(*names, F.lit(None).cast("double").alias("perplexity"), F.lit(True).alias("accepted"))
+    scores = sized_for_join(model.score(texts))
     limits = F.percentile_approx("perplexity", F.array(F.lit(tail), F.lit(0.5), F.lit(1 - tail)), F.lit(10000))
-    general = scores.agg(limits).first()[0]
-    by_language = sized_for_join(scores.groupBy(F.col("lang").alias("_lang")).agg(limits.alias("_limits")))
+    trusted = checkpointed(texts.join(ids, "doc_id", "left_semi").select("lang", "row").join(scores, "row"))
+    general = trusted.agg(limits).first()[0]
+    by_language = sized_for_join(trusted.groupBy(F.col("lang").alias("_lang")).agg(limits.alias("_limits")))
     low, middle, high = (F.coalesce(F.col("_limits")[at], F.lit(general[at])) for at in range(3))
-    scored = model.score(documents)
-    # The model has seen the trusted texts, so others may lie twice as far from the median.
-    return (scored.join(by_language, F.coalesce("lang", F.lit("")) == F.col("_lang"), "left")
-            .withColumn("accepted", F.col("perplexity").between(2 * low - middle, 2 * high - middle))
-            .select(*[name for name in scored.columns if name != "accepted"], "accepted"))
+    return (documents.join(scores.withColumnRenamed("row", "_row"), "_row", "left")
+            .join(by_language, F.coalesce("lang", F.lit("")) == F.col("_lang"), "left")
+            .withColumn("perplexity", F.coalesce("perplexity", middle))
+            .select(*names, "perplexity", F.col("perplexity").between(low, high).alias("accepted")))
