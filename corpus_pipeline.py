@@ -21,7 +21,7 @@ from threadlens.sources.tables import table_path
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose letters surprise a model of trusted text."""
+    """Drop documents whose words surprise a model of trusted text, or repeat too much."""
     return perplexity.judged(docs, trusted_documents(spark, sf_dir)).where("accepted").select(docs.columns)
 
 
