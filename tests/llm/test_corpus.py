@@ -62,6 +62,18 @@ def test_private_data_patterns_and_spans(spark):
                          ("phone", "+1 (017) 555-7713")], 2: [], 3: []}
 
 
+def test_short_secrets_after_a_telling_word(spark):
+    # All of these credentials and numbers are made up for the test.
+    texts = [f"api token = {number * 7919 + 10 ** 6:x}fe03ab94c1d27e58 for the build" for number in range(40)]
+    texts += [f"see part-{number:04d}-1111-1111 in the list" for number in range(40)]
+    texts += ["password = hunter2 was mine", "Passwort: geheim."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row["doc_id"]: [texts[row["doc_id"]][span["start"]:span["end"]] for span in row["spans"]]
+             for row in pii.find_private(rows).collect()}
+    assert (found[80], found[81]) == (["hunter2"], ["geheim"])
+    assert not any(found[number] for number in range(40, 80))
+
+
 def test_labelers_that_agree_outweigh_one_that_guesses():
     votes = np.array([[1, 1, 0], [1, 1, 1], [0, 0, 0], [0, 0, 1]])
     chances = pii.private_chances(votes, np.array([50.0, 50.0, 50.0, 50.0]))

@@ -30,7 +30,9 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z_-]*+[0-9][A-Za-z0-9_-]*+")
+_NAMED = re.compile(r"""(?<![^\W\d_])([^\W\d_]++)["']?\s*+[=:]\s*+["']?([^\s"'=:,;]*[^\s"'=:,;.)])""")
 SHORTEST = 12
+"""Characters of a candidate that no telling word names."""
 # Words that stand before private values in the languages at hand.
 TELLING = frozenset("""token secret password passwd pwd key apikey api auth bearer credential pin
     passwort kennwort schlüssel clave contraseña secreto mot passe clé jeton konto iban account
@@ -71,16 +73,22 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return spans
 
 
+def _places(text: str) -> list[tuple[int, int]]:
+    """Where long strings with digits stand, and any strings after a telling word and ``=`` or ``:``."""
+    places = [match.span() for match in _CANDIDATE.finditer(text) if match.end() - match.start() >= SHORTEST]
+    named = [match.span(2) for match in _NAMED.finditer(text) if match[1].lower() in TELLING]
+    return sorted(places + [(start, end) for start, end in named if not any(a < end and start < b for a, b in places)])
+
+
 def _candidates(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, int]]:
-    """``(start, end, votes, features)`` of long strings with digits outside the given spans.
+    """``(start, end, votes, features)`` of strings that may be secrets, outside the given spans.
 
     Each labeler's vote is a bit of ``votes``; ``features`` describes the string itself.
     """
-    for match in _CANDIDATE.finditer(text):
-        start, end = match.span()
-        if end - start < SHORTEST or any(a < end and start < b for _, a, b in spans):
+    for start, end in _places(text):
+        if any(a < end and start < b for _, a, b in spans):
             continue
-        found = match.group()
+        found = text[start:end]
         digits = sum("0" <= letter <= "9" for letter in found)
         before = text[max(0, start - 40):start]
         votes = (
