@@ -2,7 +2,7 @@
 
 Each takes a session and the folder that holds ``documents.parquet``, ``labels.parquet``,
 ``benchmark.parquet``, ``pages.parquet`` and ``embeddings.parquet``, and returns one row a document,
-vector or page with what the operator found, long values as SHA-256 digests.
+vector, page or match with what the operator found, long values as SHA-256 digests.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.llm import bpe, contamination, embeddings, hosts, language, line_templates, ngram_join
-from threadlens.llm import perplexity, pii, repeats
+from threadlens.llm import perplexity, pii, repeats, search
+from threadlens.llm import token_counts as lengths
 from threadlens.sources.tables import table_path
 
 URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
@@ -33,6 +34,11 @@ def tokenizer_ranks() -> dict[bytes, int]:
     return bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
 
 
+def piece_model() -> str:
+    """Path of the vocabulary of word pieces in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids of the documents that people found good and harmless."""
     return _table(spark, data_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id")
@@ -120,3 +126,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one holds."""
     return repeats.without_repeats(_table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", _digest(F.col("kept")).alias("kept_sha256"))
+
+
+def token_counts(spark: SparkSession, data_dir: str, limit: int = 4096) -> DataFrame:
+    """How many tokens each document has, and whether that is more than ``limit``."""
+    counted = lengths.token_counts(_table(spark, data_dir, "documents"), piece_model())
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each item of the benchmark best."""
+    return search.best_matches(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
