@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("stories", "comments", "story_lines", "pair_lines")
+TABLES = ("stories", "comments", "comment_feed", "story_lines", "pair_lines")
 
 
 def data_root() -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from threadlens import streaming
 from threadlens.operators.cleaning import clean_comments as _clean_comments
 from threadlens.operators.cleaning import clean_stories as _clean_stories
-from threadlens.plans import approx, extracts, foundations, learning, reports, suites, threads, trends
+from threadlens.plans import approx, audits, extracts, foundations, learning, reports, suites, threads, trends, users
 from threadlens.plans.reports import Report
 from threadlens.schemas import PAIR_EXTRACT, STORIES
 from threadlens.session import fresh_folder, join_path, report_format
@@ -513,3 +513,38 @@ def commenter_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of comments per commenter, over the loaded comments and those posted since."""
     since = scan_table(spark, table_path(data_dir, "comment_feed"), "comments")
     return trends.commenter_sessions(read_comments(spark, data_dir).unionByName(since))
+
+
+def thread_reading_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every story's discussion in reading order, each comment followed by its replies."""
+    return threads.thread_reading_order(read_comments(spark, data_dir), read_stories(spark, data_dir))
+
+
+def daily_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten stories that drew the most comments on each day."""
+    return threads.daily_digest(read_comments(spark, data_dir), read_stories(spark, data_dir))
+
+
+def user_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Influence of each user in the network of who answers whom."""
+    return users.user_influence(read_stories(spark, data_dir), read_comments(spark, data_dir))
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the users who joined in each month are active in later ones."""
+    return users.user_retention(read_stories(spark, data_dir), read_comments(spark, data_dir))
+
+
+def title_word_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stories per title word and month, next to what the year before leads one to expect."""
+    return trends.title_word_trends(read_stories(spark, data_dir))
+
+
+def repost_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score statistics by how often the same link had been posted before."""
+    return trends.repost_scores(read_stories(spark, data_dir))
+
+
+def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many items of a fresh load are repeated, unusable or detached from their thread."""
+    return audits.load_audit(read_stories(spark, data_dir), read_comments(spark, data_dir))

@@ -74,6 +74,11 @@ def usable_stories(stories: DataFrame) -> DataFrame:
     return drop_contentless(live_titled(stories))
 
 
+def usable_comments(comments: DataFrame) -> DataFrame:
+    """Comments a report may use, copies included."""
+    return drop_placeholder(drop_dead(comments), "text")
+
+
 def clean_stories(stories: DataFrame, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
     """Stories a report may use: not dead, titled, with a link or body; each id once.
 
@@ -85,4 +90,4 @@ def clean_stories(stories: DataFrame, columns: list[str] | tuple[str, ...] | Non
 def clean_comments(comments: DataFrame,
                    columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
     """Comments a report may use: not dead, text other than the placeholder; each id once."""
-    return dedupe_by_id(drop_placeholder(drop_dead(comments), "text"), columns)
+    return dedupe_by_id(usable_comments(comments), columns)

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.buckets import score_bucket
-from threadlens.operators.cleaning import clean_stories
-from threadlens.operators.stats import group_stats
-from threadlens.operators.trees import resolve_roots
+from threadlens.functions.calendar import calendar_parts
+from threadlens.operators.cleaning import clean_comments, clean_stories
+from threadlens.operators.stats import group_stats, top_n_per_group
+from threadlens.operators.trees import reading_order, resolve_roots
 
 
 def comment_root_story(comments: DataFrame, stories: DataFrame) -> DataFrame:
@@ -86,3 +87,37 @@ def story_lifetime(comments: DataFrame, stories: DataFrame,
     obs = joined.select(score_bucket("score").alias("score_bucket"),
                         (F.col("_last") - F.col("time")).alias("lifetime"))
     return group_stats(obs, ["score_bucket"], "lifetime")
+
+
+def thread_reading_order(comments: DataFrame, stories: DataFrame,
+                         roots: DataFrame | None = None) -> DataFrame:
+    """Every story's discussion as a forum page shows it: each comment followed by its replies.
+
+    ``position`` numbers the comments of a story from 1.  Siblings come by ``ranking``, those
+    without one last, then by id.  Dead and deleted comments keep their place, so that replies
+    to them keep theirs; comments that lead to no story are left out.
+    """
+    roots = comment_root_story(comments, stories) if roots is None else roots
+    rooted = roots.where("root_id is not null")
+    links = comments.select("id", "parent", "ranking").distinct()
+    nodes = links.join(rooted, "id").select("id", "parent", "ranking", "root_id", "depth")
+    positions = reading_order(nodes, [F.asc_nulls_last("ranking"), F.asc("id")])
+    shown = comments.select("id", "author", "text").distinct()
+    return (rooted.join(positions, "id").join(shown, "id")
+            .select("id", "root_id", "position", "depth", "author", "text"))
+
+
+def daily_digest(comments: DataFrame, stories: DataFrame, n: int = 10,
+                 roots: DataFrame | None = None) -> DataFrame:
+    """The ``n`` clean stories that drew the most clean comments on each day (UTC), at any depth.
+
+    A comment counts on the day it was posted, however old its story is.  Comments are counted for
+    each day and story before stories are looked up, and equal counts rank by story id.
+    """
+    roots = comment_root_story(comments, stories) if roots is None else roots
+    posted = clean_comments(comments, ["time"]).select("id", calendar_parts("time")["date"].alias("date"))
+    counts = (posted.where("date is not null").join(roots.where("root_id is not null").select("id", "root_id"), "id")
+              .groupBy("date", "root_id").agg(F.count("*").alias("comments")))
+    drawn = counts.join(clean_stories(stories, ["title", "url"]), F.col("root_id") == F.col("id"))
+    ranked = top_n_per_group(drawn, ["date"], [F.desc("comments"), F.asc("id")], n)
+    return ranked.select("date", F.col("rank").cast("int").alias("rank"), "id", "title", "url", "comments")

@@ -16,9 +16,11 @@ from threadlens.functions.calendar import calendar_parts
 from threadlens.functions.links import domain, keep_http_links
 from threadlens.functions.text import default_stop_words, text_trigrams, tokens
 from threadlens.operators.cleaning import clean_comments, clean_stories
+from threadlens.operators.running import PART, in_ranges, number_within
 from threadlens.operators.stats import group_stats, top_n_per_group
 from threadlens.plans.foundations import story_comment_pairs
 from threadlens.plans.reports import comments_per_story
+from threadlens.session import materialized
 
 
 def _domains(stories: DataFrame, columns: list[str]) -> DataFrame:
@@ -209,14 +211,75 @@ def site_scores(stories: DataFrame) -> DataFrame:
 def commenter_sessions(comments: DataFrame, silence: int = 3600) -> DataFrame:
     """Per commenter, bursts of comments with at least ``silence`` seconds between two bursts.
 
-    Comments of one author and second are counted before they are put in order.
+    Comments of one author and second are counted first.  Parts hold ranges of author and time, so
+    the busiest commenter lies in many of them.  Bursts are found within each part; only the first
+    and last of an author within a part can go on in a neighbouring one, and these are joined up.
     """
     moments = (clean_comments(comments, ["author", "time"])
                .where("author is not null and time is not null")
-               .groupBy(F.col("author").alias("commenter"), "time").agg(F.count("*").alias("n")))
-    order = Window.partitionBy("commenter").orderBy("time")
-    opens = F.coalesce(F.col("time") - F.lag("time").over(order) >= silence, F.lit(True)).cast("int")
-    return (moments.withColumn("opens", opens).withColumn("burst", F.sum("opens").over(order))
-            .groupBy("commenter", "burst")
-            .agg(F.min("time").alias("started"), F.max("time").alias("ended"), F.sum("n").alias("comments"))
-            .drop("burst"))
+               .groupBy(F.col("author").alias("commenter"), "time").agg(F.count("*").alias("comments")))
+    moments = (in_ranges(moments, ["commenter"], [F.asc("time")])
+               .select(PART, "commenter", F.col("time").alias("started"), F.col("time").alias("ended"), "comments"))
+    bursts = materialized(_joined_up(moments, [PART, "commenter"], silence))
+    within = Window.partitionBy(PART, "commenter")
+    edge = (F.col("started") == F.min("started").over(within)) | (F.col("started") == F.max("started").over(within))
+    # Authors in several parts: at most one more than there are parts.
+    spread = (bursts.groupBy("commenter").agg(F.min(PART).alias("_from"), F.max(PART).alias("_to"))
+              .where("_from < _to").select("commenter"))
+    marked = (bursts.withColumn("_edge", edge)
+              .join(F.broadcast(spread.withColumn("_spread", F.lit(True))), "commenter", "left")
+              .withColumn("_open", F.col("_edge") & F.coalesce("_spread", F.lit(False))))
+    columns = ["commenter", "started", "ended", "comments"]
+    return (marked.where("not _open").select(columns)
+            .unionByName(_joined_up(marked.where("_open"), ["commenter"], silence).select(columns)))
+
+
+def _joined_up(bursts: DataFrame, keys: list[str], silence: int) -> DataFrame:
+    """Neighbouring bursts of the same ``keys`` as one where less than ``silence`` lies between them."""
+    order = Window.partitionBy(*keys).orderBy("started")
+    opens = F.coalesce(F.col("started") - F.lag("ended").over(order) >= silence, F.lit(True)).cast("int")
+    return (bursts.withColumn("_opens", opens).withColumn("_burst", F.sum("_opens").over(order))
+            .groupBy(*keys, "_burst")
+            .agg(F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("comments").alias("comments"))
+            .drop("_burst"))
+
+
+def repost_scores(stories: DataFrame) -> DataFrame:
+    """Whether posting a link again pays: score statistics by how often it had been posted before.
+
+    ``posting`` is 1 for a link's first story, 2 for the next and so on; links posted once are left
+    out.  ``http://``, ``https://`` and one ``www.`` in front make no difference to a link.  Stories
+    of one link are numbered across tasks, however many there are.
+    """
+    posted = keep_http_links(clean_stories(stories, ["url", "time", "score"]).where(F.col("time").isNotNull()))
+    link = F.regexp_replace(F.regexp_replace("url", "^https?://", ""), r"^www\.", "")
+    numbered = materialized(number_within(posted.select(link.alias("link"), "time", "id", "score"), ["link"],
+                                          [F.asc("time"), F.asc("id")], "posting"))
+    # A link that was posted again has a second story; its later ones need no look-up.
+    again = numbered.where("posting = 2").select("link")
+    firsts = numbered.where("posting = 1").join(again, "link", "left_semi")
+    obs = numbered.where("posting > 1").unionByName(firsts).select(F.col("posting").cast("int").alias("posting"), "score")
+    return group_stats(obs, ["posting"], "score").orderBy("posting")
+
+
+def title_word_trends(stories: DataFrame, months: int = 12) -> DataFrame:
+    """Which title words rise or fade: stories per word and month, next to what was to be expected.
+
+    ``expected`` is what the month would have if the word kept its share of the ``months`` calendar
+    months before, months without stories included; it is null where these hold no story at all.
+    Windows run over counts per month, never over stories.
+    """
+    calendar = calendar_parts("time")
+    at = (calendar["year"] * 12 + calendar["month"] - 1).alias("at")
+    clean = clean_stories(stories, ["title", "time"]).select("title", at).where("at is not null")
+    totals = clean.groupBy("at").agg(F.count("*").alias("n"))
+    earlier = F.sum("n").over(Window.partitionBy(F.lit(0)).orderBy("at").rangeBetween(-months, -1))
+    totals = totals.withColumn("earlier", earlier)
+    words = clean.select("at", F.explode(F.array_distinct(tokens("title"))).alias("word"))
+    counts = (words.where(~F.col("word").isin(list(default_stop_words())))
+              .groupBy("word", "at").agg(F.count("*").alias("stories")))
+    before = F.sum("stories").over(Window.partitionBy("word").orderBy("at").rangeBetween(-months, -1))
+    expected = F.col("n") * F.coalesce("before", F.lit(0)) / F.col("earlier")
+    return counts.withColumn("before", before).join(totals, "at").select(
+        "word", F.floor(F.col("at") / 12).cast("int").alias("year"), (F.pmod("at", F.lit(12)) + 1).alias("month"),
+        "stories", expected.alias("expected"))

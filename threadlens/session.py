@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session key naming the root under which jobs save reports and extracts.
 OUTPUT_ROOT_KEY = "spark.threadlens.output.dir"
@@ -71,6 +71,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` written as a table to the shared checkpoint folder and read from there.
+
+    Like a checkpoint it ends the lineage, so a lost executor costs no more than the present step.
+    Unlike one it tells Spark the true size: estimates of a checkpoint are those of the plan that
+    made it, which loops of joins multiply beyond all bounds.
+    """
+    spark = df.sparkSession
+    path = join_path(ensure_checkpoint_dir(spark), "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def output_root(spark: SparkSession) -> str:
     """Root folder for saved reports: the session setting, else under the checkpoint folder."""
     root = spark.conf.get(OUTPUT_ROOT_KEY, None)
