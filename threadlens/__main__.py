@@ -4,7 +4,8 @@
     python -m threadlens title_word_scores /data/forum --output /reports --show 20
 
 The job reads ``<data_dir>/<table>.parquet``; ``--output`` sets the root under
-which jobs save their reports and extracts (each run in a fresh folder).
+which jobs save their reports and extracts, and ``--run`` names the run, whose
+reports are then written once; without it every job writes to fresh folders.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import argparse
 import inspect
 
 from threadlens import jobs
-from threadlens.session import OUTPUT_ROOT_KEY, build_session
+from threadlens.session import OUTPUT_ROOT_KEY, RUN_KEY, build_session
 
 
 def available_jobs() -> dict[str, str]:
@@ -35,6 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[*]")
     parser.add_argument("--output", default=None, help="root folder for saved output")
+    parser.add_argument("--run", default=None, help="name of the run")
     parser.add_argument("--show", type=int, default=20, help="rows of the result to print")
     args = parser.parse_args(argv)
 
@@ -47,8 +49,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r}; see --list")
     if not args.data_dir:
         parser.error("data_dir is required")
-    conf = {OUTPUT_ROOT_KEY: args.output} if args.output else None
-    spark = build_session(args.master, conf=conf)
+    given = {OUTPUT_ROOT_KEY: args.output, RUN_KEY: args.run}
+    spark = build_session(args.master, conf={key: value for key, value in given.items() if value})
     result = getattr(jobs, args.job)(spark, args.data_dir)
     result.show(args.show, truncate=False)
     return 0

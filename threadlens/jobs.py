@@ -17,19 +17,24 @@ from threadlens.operators.cleaning import clean_stories as _clean_stories
 from threadlens.plans import approx, audits, extracts, foundations, learning, reports, suites, threads, trends, users
 from threadlens.plans.reports import Report
 from threadlens.schemas import PAIR_EXTRACT, STORIES
-from threadlens.session import fresh_folder, join_path, report_format
+from threadlens.session import join_path, lasting_folder, report_folder, report_format
 from threadlens.sources.extracts import load_pair_extract as load_pair_lines
 from threadlens.sources.extracts import load_story_extract as load_story_lines
 from threadlens.sources.extracts import quarantine_extract_lines as quarantine_lines
-from threadlens.sources.sinks import write_jsonl, write_jsonl_batches, write_report
+from threadlens.sources.extracts import read_jsonl
+from threadlens.sources.sinks import next_version, write_jsonl, write_jsonl_batches, write_report
 from threadlens.sources.tables import read_comments, read_lines, read_stories, scan_table, table_path
 from threadlens.streaming.jobs import as_glob
 
 
+FILES_PER_STEP = 256
+"""Most files of a stream that one micro-batch takes in."""
+
+
 def _saved(spark: SparkSession, report: Report, result: DataFrame) -> DataFrame:
     """Save an ordered report in its own folder and return it as read back."""
     fmt = report_format(spark)
-    root = fresh_folder(spark, report.name)
+    root = report_folder(spark, report.name)
     path = write_report(result, root, report.folder, fmt)
     return report.order(spark.read.schema(result.schema).format(fmt).load(path))
 
@@ -177,9 +182,9 @@ def hourly_mean_score(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------- samples, extracts
 
 def _exported(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
-    """Write ``rows`` as a JSON Lines folder and return them as read back."""
-    path = write_jsonl(rows, fresh_folder(spark, name))
-    return spark.read.schema(rows.schema).json(path)
+    """Write ``rows`` as the current version of an extract and return them as read back."""
+    path = write_jsonl(rows, next_version(spark, lasting_folder(spark, "extracts", name)))
+    return read_jsonl(spark, path, rows.schema)
 
 
 def sample_stories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,7 +212,8 @@ def extract_pairs_batched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export sampled pairs in numbered JSON Lines batches of exactly 5,000 rows."""
     rows = extracts.extract_pairs(read_stories(spark, data_dir), read_comments(spark, data_dir),
                                   block_fraction=0.2)
-    return write_jsonl_batches(rows, fresh_folder(spark, "extract_pairs_batched"), "id_1", 5000)
+    folder = lasting_folder(spark, "extracts", "extract_pairs_batched")
+    return write_jsonl_batches(rows, next_version(spark, folder), "id_1", 5000)
 
 
 def extract_items_independent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,15 +259,15 @@ def quarantine_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def story_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the story extract and save all twelve story reports under a fresh output folder."""
-    root = fresh_folder(spark, "story_report_suite")
+    """Parse the story extract and save all twelve story reports under the run's folder."""
+    root = report_folder(spark, "story_report_suite")
     return suites.story_report_suite(read_lines(spark, data_dir, "story_lines"), root,
                                      report_format(spark))
 
 
 def comment_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the pair export and save the three comment reports under a fresh output folder."""
-    root = fresh_folder(spark, "comment_report_suite")
+    """Parse the pair export and save the three comment reports under the run's folder."""
+    root = report_folder(spark, "comment_report_suite")
     return suites.comment_report_suite(read_lines(spark, data_dir, "pair_lines"), root,
                                        report_format(spark))
 
@@ -272,10 +278,17 @@ def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     story_rows = _clean_stories(stories, ["score", "time", "title", "url", "text", "descendants",
                                           "author"])
     pairs = foundations.story_comment_pairs(stories, comments, ["score"], ["author", "text"])
-    return suites.run_reports(story_rows, pairs, fresh_folder(spark, "run_reports"),
+    return suites.run_reports(story_rows, pairs, report_folder(spark, "run_reports"),
                               report_format(spark))
 
 
+def export_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export all clean stories and their comments, then compute all fifteen reports from the files."""
+    return suites.export_and_report(read_stories(spark, data_dir), read_comments(spark, data_dir),
+                                    lasting_folder(spark, "extracts", "export_and_report"),
+                                    report_folder(spark, "export_and_report"), report_format(spark))
+
+
 def extract_hourly_mean_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean story score by posting hour over the pair export lines."""
     return suites.extract_hourly_mean_score(read_lines(spark, data_dir, "pair_lines"))
@@ -413,14 +426,19 @@ def title_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ streams
 
 def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
-    root = fresh_folder(spark, name)
+    root = lasting_folder(spark, "streams", name)
     return join_path(root, "output"), join_path(root, "checkpoint")
 
 
+def _arriving(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """``table`` as a stream.  A backlog is taken in steps; no file is left out."""
+    return streaming.read_stream(spark, as_glob(table_path(data_dir, table)), table, FILES_PER_STEP)
+
+
 def stream_story_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load stories as they arrive into a table holding each story once."""
     target, checkpoint = _stream_folders(spark, "stream_story_dedup")
-    source = streaming.read_stream(spark, as_glob(table_path(data_dir, "stories")), "stories")
+    source = _arriving(spark, data_dir, "stories")
     streaming.run_to_end(streaming.start_story_dedup(source, target, checkpoint))
     return spark.read.schema(STORIES).parquet(target)
 
@@ -428,7 +446,7 @@ def stream_story_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_pair_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each arriving clean comment on a clean story as a pair line."""
     target, checkpoint = _stream_folders(spark, "stream_pair_extract")
-    source = streaming.read_stream(spark, as_glob(table_path(data_dir, "comments")), "comments")
+    source = _arriving(spark, data_dir, "comments")
     query = streaming.start_pair_extract(source, read_stories(spark, data_dir), target, checkpoint)
     streaming.run_to_end(query)
     return spark.read.schema(PAIR_EXTRACT).json(target)
@@ -437,7 +455,7 @@ def stream_pair_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hour_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score statistics by posting hour, kept current as stories arrive."""
     target, checkpoint = _stream_folders(spark, "stream_hour_scores")
-    source = streaming.read_stream(spark, as_glob(table_path(data_dir, "stories")), "stories")
+    source = _arriving(spark, data_dir, "stories")
     streaming.run_to_end(streaming.start_hour_scores(source, target, checkpoint))
     return reports.HOURS.order(streaming.read_report(spark, target, ["hour"]))
 
@@ -445,7 +463,7 @@ def stream_hour_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score statistics by link domain, kept current as stories arrive."""
     target, checkpoint = _stream_folders(spark, "stream_domain_scores")
-    source = streaming.read_stream(spark, as_glob(table_path(data_dir, "stories")), "stories")
+    source = _arriving(spark, data_dir, "stories")
     streaming.run_to_end(streaming.start_domain_scores(source, target, checkpoint))
     return reports.DOMAINS.order(streaming.read_report(spark, target, ["domain"]))
 
@@ -453,7 +471,7 @@ def stream_domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_commenter_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commenter report kept current as comments arrive."""
     target, checkpoint = _stream_folders(spark, "stream_commenter_scores")
-    source = streaming.read_stream(spark, as_glob(table_path(data_dir, "comments")), "comments")
+    source = _arriving(spark, data_dir, "comments")
     query = streaming.start_commenter_scores(source, read_stories(spark, data_dir), target,
                                              checkpoint)
     streaming.run_to_end(query)
@@ -463,7 +481,7 @@ def stream_commenter_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_comment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily clean comments and distinct commenters, kept current as comments arrive."""
     target, checkpoint = _stream_folders(spark, "stream_daily_comment_counts")
-    source = streaming.read_stream(spark, as_glob(table_path(data_dir, "comments")), "comments")
+    source = _arriving(spark, data_dir, "comments")
     streaming.run_to_end(streaming.start_daily_comment_counts(source, target, checkpoint))
     return streaming.read_report(spark, target, ["date"])
 
@@ -471,9 +489,9 @@ def stream_daily_comment_counts(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_late_comment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly clean comment counts closed after a two-hour lateness allowance."""
     target, checkpoint = _stream_folders(spark, "stream_late_comment_counts")
-    source = streaming.read_stream(spark, as_glob(table_path(data_dir, "comments")), "comments")
+    source = _arriving(spark, data_dir, "comments")
     streaming.run_to_end(streaming.start_late_comment_counts(source, target, checkpoint))
-    return spark.read.parquet(target)
+    return spark.read.schema(streaming.HOURLY_COUNTS).parquet(target)
 
 
 # --------------------------------------------------------- further analyses

@@ -16,6 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Session key naming the root under which jobs save reports and extracts.
 OUTPUT_ROOT_KEY = "spark.threadlens.output.dir"
+# Session key naming the run.  Unset, every job writes to fresh folders.  Set, a report's folder is
+# fixed by run and job, so a report is never written twice, and extracts and streams have one folder
+# for all runs: a new extract takes the place of the last one, and a stream goes on where it stopped.
+RUN_KEY = "spark.threadlens.run"
 # Session key naming the file format of saved reports (json, parquet, ...).
 REPORT_FORMAT_KEY = "spark.threadlens.report.format"
 
@@ -71,17 +75,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def materialized(df: DataFrame) -> DataFrame:
+def materialized(df: DataFrame, by: str | None = None) -> DataFrame:
     """``df`` written as a table to the shared checkpoint folder and read from there.
 
+    ``by`` names a column of few values that later steps select by; each then reads its own files.
+
     Like a checkpoint it ends the lineage, so a lost executor costs no more than the present step.
     Unlike one it tells Spark the true size: estimates of a checkpoint are those of the plan that
     made it, which loops of joins multiply beyond all bounds.
     """
     spark = df.sparkSession
     path = join_path(ensure_checkpoint_dir(spark), "tables", uuid.uuid4().hex)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    df.write.parquet(path, partitionBy=by)
+    return spark.read.schema(df.schema).parquet(path).select(df.columns)
 
 
 def output_root(spark: SparkSession) -> str:
@@ -102,6 +108,18 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return join_path(output_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def report_folder(spark: SparkSession, name: str) -> str:
+    """Where job ``name`` saves its reports: in the folder of the session's run, or a fresh one."""
+    run = spark.conf.get(RUN_KEY, None)
+    return join_path(output_root(spark), run, name) if run else fresh_folder(spark, name)
+
+
+def lasting_folder(spark: SparkSession, kind: str, name: str) -> str:
+    """Where job ``name`` keeps what outlives a run (``kind``: extracts, streams), or a fresh folder."""
+    run = spark.conf.get(RUN_KEY, None)
+    return join_path(output_root(spark), kind, name) if run else fresh_folder(spark, name)
+
+
 def join_path(base: str, *parts: str) -> str:
     if "://" in base:
         return "/".join([base.rstrip("/"), *parts])

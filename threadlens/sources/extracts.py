@@ -91,6 +91,17 @@ def invalid_lines(lines: DataFrame, schema: T.StructType, source: str) -> DataFr
     return classified.select(F.lit(source).alias("source"), "file", "line_no", "line")
 
 
+def sorted_lines(lines: DataFrame, schema: T.StructType, with_batch: bool = False) -> DataFrame:
+    """Every line parsed once: the columns of :func:`parse_lines`, and ``invalid_line``.
+
+    That holds a rejected line verbatim, whose fields are null, and is null for valid lines.
+    """
+    classified = classify_lines(lines, schema).withColumn("_v", F.when(F.col("_valid"), F.col("_v")))
+    extra = [batch_number("file").alias("batch")] if with_batch else []
+    return classified.select("file", "line_no", *extra, *_typed_fields(schema),
+                             F.when(~F.col("_valid"), F.coalesce("line", F.lit(""))).alias("invalid_line"))
+
+
 def load_story_extract(lines: DataFrame) -> DataFrame:
     """Typed story rows of valid story extract lines."""
     return parse_lines(lines, STORY_EXTRACT)

@@ -7,7 +7,9 @@ line carries every key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import re
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadlens.session import ensure_checkpoint_dir, join_path
@@ -25,6 +27,37 @@ def write_jsonl(df: DataFrame, path: str) -> str:
     return path
 
 
+def versions(spark: SparkSession, folder: str) -> dict[int, bool]:
+    """The versions of an extract in ``folder``, each with whether it was written to its end."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return {}
+    found = {}
+    for status in files.listStatus(path):
+        name = re.fullmatch(r"version-(\d+)", status.getPath().getName())
+        if name:
+            found[int(name[1])] = files.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+    return found
+
+
+def next_version(spark: SparkSession, folder: str) -> str:
+    """Path of the version that takes the place of the current one in ``folder`` once it is written.
+
+    Nothing is deleted, so readers of the current version are not disturbed and a failed export
+    leaves it in force.  Earlier versions can be removed by whoever looks after the storage.
+    """
+    return join_path(folder, f"version-{max(versions(spark, folder), default=0) + 1:06d}")
+
+
+def current_version(spark: SparkSession, folder: str) -> str:
+    """Path of the newest complete version of the extract in ``folder``."""
+    complete = [number for number, done in versions(spark, folder).items() if done]
+    if not complete:
+        raise FileNotFoundError(f"no complete extract in {folder}")
+    return join_path(folder, f"version-{max(complete):06d}")
+
+
 def number_rows(df: DataFrame, order_by: str, out: str = "row_number") -> DataFrame:
     """Number rows 1..n in ascending ``order_by`` (a unique key) without a global window.
 

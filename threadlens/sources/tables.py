@@ -13,21 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from threadlens.operators.cleaning import TIMESTAMP_COLUMNS
 from threadlens.schemas import COMMENTS, LINES, STORIES
 
 SCHEMAS: dict[str, T.StructType] = {"stories": STORIES, "comments": COMMENTS, "lines": LINES}
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the declared columns in order, cast to their declared types."""
-    present = set(df.columns)
-    cols = []
-    for field in schema.fields:
-        if field.name in present:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    """Select the declared columns in order, cast to their declared types.
+
+    Only timestamps may be missing, as they repeat ``time``; they read as null.  Any other missing
+    column is an error: a table without ``dead``, say, would bring dead items back to life.
+    """
+    missing = [name for name in schema.fieldNames() if name not in df.columns]
+    if set(missing) - set(TIMESTAMP_COLUMNS):
+        raise ValueError(f"the table lacks the columns {', '.join(missing)}")
+    return df.select(*(
+        (F.lit(None) if field.name in missing else F.col(field.name)).cast(field.dataType).alias(field.name)
+        for field in schema.fields))
 
 
 def scan_table(spark: SparkSession, source: str, kind: str) -> DataFrame:

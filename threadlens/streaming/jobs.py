@@ -44,6 +44,10 @@ from threadlens.session import ensure_checkpoint_dir
 Trigger = dict  # keyword arguments of DataStreamWriter.trigger, e.g. {"availableNow": True}
 
 
+HOURLY_COUNTS = "hour_start timestamp, hour_end timestamp, comments long"
+"""Columns that :func:`start_late_comment_counts` writes."""
+
+
 def as_glob(path: str) -> str:
     """A glob matching exactly ``path``, so a single file can be a stream source.
 
