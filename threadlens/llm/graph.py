@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.session import ensure_checkpoint_dir
+from threadlens.session import ensure_checkpoint_dir, materialized
 
 
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -36,7 +36,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     logarithm of the longest chain.  A node's neighbours are never gathered: their minimum is
     aggregated and joined back, so a node with very many links stays divisible.
     """
-    edges = checkpointed(
+    edges = materialized(
         links.select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b"))
         .where("a != b").distinct())
     before = _state(edges)
@@ -46,7 +46,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         hung = (both.where("b > a").join(lowest, "a")
                 .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
         lowest = hung.groupBy("a").agg(F.min("b").alias("low"))
-        edges = checkpointed(
+        edges = materialized(
             hung.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
             .unionByName(lowest.select("a", F.col("low").alias("b")))
             .where("a != b").distinct())

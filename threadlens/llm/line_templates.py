@@ -18,10 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.graph import checkpointed, sized_for_join, with_texts
+from threadlens.llm.graph import with_texts
 from threadlens.llm.hashing import mixed, texts_in_slices, utf8, words
 from threadlens.llm.ngram_join import near_duplicates
 from threadlens.llm.sieve import Sieve
+from threadlens.session import materialized
 
 LEADING = 3
 DOCUMENTS = 10
@@ -100,7 +101,7 @@ def _with_templates(lines: DataFrame) -> DataFrame:
     """``row, leaf, line, size, template`` for each template that a line may belong to."""
     words_at = lines.select("row", "leaf", "line", "size", F.size("tokens").alias("length"),
                             F.posexplode("tokens").alias("at", "token"))
-    often = sized_for_join(words_at.groupBy("leaf", "at", "token").agg(F.count("*").alias("n"))
+    often = materialized(words_at.groupBy("leaf", "at", "token").agg(F.count("*").alias("n"))
                            .where(F.col("n") >= DOCUMENTS))
     fixed = (words_at.join(often, ["leaf", "at", "token"]).groupBy("row", "leaf", "line", "size", "length")
              .agg(F.array_sort(F.collect_list(F.struct("n", F.xxhash64("at", "token").alias("hash")))).alias("fixed"))
@@ -116,12 +117,12 @@ def _without_copies(parsed: DataFrame, texts: DataFrame) -> DataFrame:
     recurring = parsed.join(_recurring(parsed, "leaf", "template"), ["leaf", "template"])
     covered = (recurring.select("row", "line", "size").distinct()
                .groupBy(F.col("row").alias("_row")).agg(F.sum("size").alias("_size")))
-    suspects = checkpointed(texts.join(sized_for_join(covered), "_row").where(2 * F.col("_size") >= F.octet_length("text"))
+    suspects = materialized(texts.join(materialized(covered), "_row").where(2 * F.col("_size") >= F.octet_length("text"))
                             .select(F.col("_row").alias("doc_id"), "text").distinct())
     parsed = parsed.withColumn("own", F.col("row"))
     if suspects.isEmpty():
         return parsed
-    groups = sized_for_join(near_duplicates(suspects).where("component_id != doc_id").select(
+    groups = materialized(near_duplicates(suspects).where("component_id != doc_id").select(
         F.col("doc_id").alias("row"), "component_id"))
     return parsed.join(groups, "row", "left").withColumn("row", F.coalesce("component_id", "row")).drop("component_id")
 
@@ -129,23 +130,27 @@ def _without_copies(parsed: DataFrame, texts: DataFrame) -> DataFrame:
 def without_boilerplate(documents: DataFrame) -> DataFrame:
     """``documents`` with ``text`` freed of recurring lines, and the number of ``dropped_lines``.
 
-    Every row stays, with all its columns; null and empty texts stay as they are.  A column that
+    Every row stays, repeated ones too, with all its columns; equal texts count as one document, and
+    null and empty texts stay as they are.  A column that
     is already called ``dropped_lines`` is replaced.
     """
-    documents = with_texts(documents).drop("dropped_lines").withColumn("_row", F.xxhash64("text"))
+    documents = with_texts(documents).drop("dropped_lines")
+    names = documents.columns
+    # Columns travel as one, so that none can clash with those made here.
+    documents = documents.select(F.struct(*names).alias("document"), "text", F.xxhash64("text").alias("_row"))
     texts = documents.select("_row", "text")
-    leaves = sized_for_join(_recurring(texts.mapInArrow(
+    leaves = materialized(_recurring(texts.mapInArrow(
         lambda batches: _leaves(batches, None), "row long, leaf long"), "leaf"))
     wanted = Sieve(leaves, "leaf")
-    lines = checkpointed(texts.mapInArrow(
+    lines = materialized(texts.mapInArrow(
         lambda batches: _leaves(batches, wanted),
         "row long, leaf long, line int, size long, tokens array<long>").join(leaves, "leaf").distinct())
-    parsed = _without_copies(checkpointed(_with_templates(lines)), texts)
+    parsed = _without_copies(materialized(_with_templates(lines)), texts)
     boilerplate = parsed.join(_recurring(parsed, "leaf", "template"), ["leaf", "template"])
-    dropped = sized_for_join(boilerplate.groupBy(F.col("own").alias("_row")).agg(
+    dropped = materialized(boilerplate.groupBy(F.col("own").alias("_row")).agg(
         F.collect_set("line").alias("_lines")))
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, at: ~F.array_contains("_lines", at)), "\n")
     columns = [F.when(F.col("_lines").isNotNull(), kept).otherwise(F.col("text")).alias("text")
-               if name == "text" else F.col(name) for name in documents.columns if name != "_row"]
+               if name == "text" else F.col("document")[name].alias(name) for name in names]
     count = F.when(F.col("_lines").isNotNull(), F.size("_lines")).otherwise(0).alias("dropped_lines")
     return documents.join(dropped, "_row", "left").select(*columns, count)

@@ -22,15 +22,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.graph import checkpointed, sized_for_join, with_texts
+from threadlens.llm.graph import with_texts
 from threadlens.llm.hashing import WINDOW, mixed, texts_in_slices, words
 from threadlens.llm.sieve import Sieve
+from threadlens.session import materialized
 
 FOLDS = 4
 HEAD = 1 << 18
 """Most frequent words and pairs that every task holds; the others are joined."""
 DISCOUNT = 0.5
 """Taken from the number of words that a word follows, for words never seen."""
+FEW = 20
+"""Trusted documents below which a language goes by the limits of all."""
 _EDGE = np.uint64(1)
 
 
@@ -76,7 +79,7 @@ class Model:
     def __init__(self, trusted: DataFrame):
         """Learn from the ``text`` of ``trusted``."""
         every = range(FOLDS)
-        pairs = checkpointed(
+        pairs = materialized(
             trusted.select("text").mapInArrow(_counted, "fold int, left long, right long, key long, n long")
             .groupBy("key", "left", "right").agg(
                 F.sum("n").alias("n"), *(F.sum(F.when(F.col("fold") != out, F.col("n")).otherwise(0)).alias(f"n{out}")
@@ -96,7 +99,7 @@ class Model:
                                                    F.sum(discount(out)).alias(f"spare{out}"))))
         rights = pairs.groupBy(F.col("right").alias("word")).agg(
             *(F.count_if(F.col(f"n{out}") > 0).alias(f"follows{out}") for out in every))
-        symbols = checkpointed(lefts.join(rights, "word"))
+        symbols = materialized(lefts.join(rights, "word"))
         seen = symbols.agg(*(F.count_if(F.col(f"follows{out}") > 0) for out in every)).first()
         self.empty = not any(seen)
         unknown = [DISCOUNT * seen[out] / totals[f"pairs{out}"] / (seen[out] + 1) if seen[out] else 1.0 for out in every]
@@ -119,7 +122,7 @@ class Model:
                    .select("key", "n", *adds([F.when(F.col(f"n{out}") > 0, F.log1p(
                        (F.col(f"n{out}") - discount(out)) / (F.col(f"spare{out}") * F.col(f"alone{out}")))).otherwise(0.0)
                        for out in every])))
-        table = checkpointed(by_word.unionByName(by_pair))
+        table = materialized(by_word.unionByName(by_pair))
         rows = table.count()
         often = table.agg(F.percentile_approx("n", 1 - HEAD / rows, 100000)).first()[0] if rows > HEAD else 0
         head = table.where(F.col("n") > often).drop("n").orderBy("key").toArrow()
@@ -167,28 +170,46 @@ class Model:
         return found.join(self.rest, "key", "left").groupBy("row").agg(F.exp(-total / F.sum("weight")).alias("perplexity"))
 
 
+def _limits(tail: float) -> Column:
+    """Lowest, median and highest perplexity to accept, from those of trusted documents.
+
+    Up to ``1 / tail`` documents the outermost one says little about the quantile at ``tail``.  It is
+    then moved outwards as if the tail beyond the tenth part were exponential in the logarithm.
+    """
+    n = F.count("*")
+    at = F.transform(F.percentile_approx("perplexity", F.array(*map(F.lit, (tail, 0.1, 0.5, 0.9, 1 - tail))),
+                                         F.lit(10000)), lambda value: F.log(value))
+    beyond = F.greatest(-F.log(n * tail), F.lit(0.0)) / F.log(F.greatest(0.1 * n, F.lit(2.0)))
+    return F.transform(F.array(at[0] - beyond * (at[1] - at[0]), at[2], at[4] + beyond * (at[4] - at[3])), F.exp)
+
+
 def judged(documents: DataFrame, trusted_ids: DataFrame, tail: float = 0.001) -> DataFrame:
     """``documents`` with ``perplexity`` and ``accepted``.
 
     ``trusted_ids`` holds the ``doc_id`` of documents known to be good.  ``tail`` is the share of
-    them beyond each of the two quantiles that are a language's limits.  Languages without trusted
-    documents use the limits of all; without any trusted document everything is accepted.
-    Null texts and texts without words count as average.  Columns of the two names are replaced.
+    them beyond each of the two quantiles that are a language's limits.  Languages with fewer than
+    ``FEW`` trusted documents use the limits of all; without any trusted document everything is
+    accepted.  Null texts and texts without words count as average.  Repeated rows stay and are
+    judged alike; equal texts are counted as often as they occur.  Columns of the two names are
+    replaced.
     """
-    documents = with_texts(documents).drop("perplexity", "accepted").withColumn("_row", F.xxhash64("text"))
-    texts = documents.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), F.col("_row").alias("row"), "text")
-    ids = sized_for_join(trusted_ids.select("doc_id").distinct())
+    documents = with_texts(documents).drop("perplexity", "accepted")
+    names = documents.columns
+    # Columns travel as one, so that none can clash with those made here.
+    documents = documents.select(F.struct(*names).alias("document"), "doc_id", F.coalesce("lang", F.lit("")).alias("lang"),
+                                 F.xxhash64("text").alias("row"), "text")
+    texts = documents.select("doc_id", "lang", "row", "text")
+    ids = materialized(trusted_ids.select("doc_id").distinct())
     model = Model(texts.join(ids, "doc_id", "left_semi"))
-    names = [name for name in documents.columns if name != "_row"]
+    kept = [F.col("document")[name].alias(name) for name in names]
     if model.empty:
-        return documents.select(*names, F.lit(None).cast("double").alias("perplexity"), F.lit(True).alias("accepted"))
-    scores = sized_for_join(model.score(texts))
-    limits = F.percentile_approx("perplexity", F.array(F.lit(tail), F.lit(0.5), F.lit(1 - tail)), F.lit(10000))
-    trusted = checkpointed(texts.join(ids, "doc_id", "left_semi").select("lang", "row").join(scores, "row"))
-    general = trusted.agg(limits).first()[0]
-    by_language = sized_for_join(trusted.groupBy(F.col("lang").alias("_lang")).agg(limits.alias("_limits")))
-    low, middle, high = (F.coalesce(F.col("_limits")[at], F.lit(general[at])) for at in range(3))
-    return (documents.join(scores.withColumnRenamed("row", "_row"), "_row", "left")
-            .join(by_language, F.coalesce("lang", F.lit("")) == F.col("_lang"), "left")
+        return documents.select(*kept, F.lit(None).cast("double").alias("perplexity"), F.lit(True).alias("accepted"))
+    scores = materialized(model.score(texts))
+    trusted = materialized(texts.join(ids, "doc_id", "left_semi").select("lang", "row").join(scores, "row").drop("row"))
+    general = trusted.agg(_limits(tail)).first()[0]
+    own = materialized(trusted.groupBy("lang").agg(_limits(tail).alias("limits"), F.count("*").alias("n"))
+                       .where(F.col("n") >= FEW).select("lang", "limits"))
+    low, middle, high = (F.coalesce(F.col("limits")[at], F.lit(general[at])) for at in range(3))
+    return (documents.select("document", "lang", "row").join(scores, "row", "left").join(own, "lang", "left")
             .withColumn("perplexity", F.coalesce("perplexity", middle))
-            .select(*names, "perplexity", F.col("perplexity").between(low, high).alias("accepted")))
+            .select(*kept, "perplexity", F.col("perplexity").between(low, high).alias("accepted")))
