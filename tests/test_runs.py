@@ -13,7 +13,7 @@ from threadlens import jobs
 from threadlens.plans import suites
 from threadlens.session import OUTPUT_ROOT_KEY, RUN_KEY
 from threadlens.sources.sinks import current_version, next_version, versions
-from threadlens.sources.tables import conform
+from threadlens.sources.tables import read_stories
 from threadlens.schemas import STORIES
 from tests.fixtures import golden_comments, golden_stories
 
@@ -95,6 +95,9 @@ def test_reports_on_files_of_any_folder(spark):
 
 def test_a_table_without_a_needed_column_is_refused(spark):
     stories = golden_stories(spark)
-    assert conform(stories.drop("time_ts"), STORIES).columns == stories.columns
+    folder = tempfile.mkdtemp(prefix="threadlens-columns-")
+    stories.drop("time_ts").write.parquet(os.path.join(folder, "whole", "stories.parquet"))
+    assert read_stories(spark, os.path.join(folder, "whole")).columns == stories.columns
+    stories.drop("dead").write.parquet(os.path.join(folder, "part", "stories.parquet"))
     with pytest.raises(ValueError, match="dead"):
-        conform(stories.drop("dead"), STORIES)
+        read_stories(spark, os.path.join(folder, "part"))
