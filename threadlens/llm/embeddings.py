@@ -6,13 +6,15 @@ estimate of an inner product, whose error is bounded with high probability.  Onl
 upper bound reaches the limit are computed exactly, in double precision.
 
 Pairs are sought among vectors that share one of several keys, each made of signs of its own
-rotation.  Equal vectors are one class with a count.  A pair is counted in the first key that it
+rotation.  With more vectors a key has more signs and there are more keys, so comparisons grow much
+slower than the pairs.  Equal vectors are one class with a count.  A pair is counted in the first key that it
 shares.  Keys with very many vectors are cut into chunks that meet two by two in separate
 tasks, so nothing is left out.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,8 +26,8 @@ from pyspark.sql import functions as F
 from threadlens.llm.graph import checkpointed, connected_components
 
 LIMIT = 0.9
-KEY_BITS = 8
-"""Signs in a key.  More make smaller groups and need more keys."""
+CROWD = 1024
+"""Vectors without likeness that share a key, about.  Fewer need more keys, so more copies of a vector."""
 MISSED = 1e-3
 """Highest chance that a pair at the limit shares no key."""
 DEVIATIONS = 4.0
@@ -39,14 +41,20 @@ def _rotations(dimensions: int, seed: int, count: int) -> np.ndarray:
                            for _ in range(count)], axis=1)
 
 
-def key_count() -> int:
-    """Keys needed so that a pair at the limit shares one but for the chance ``MISSED``."""
-    same = (1 - np.arccos(LIMIT) / np.pi) ** KEY_BITS
+def key_bits(vectors: int) -> int:
+    """Signs in a key, so that its group stays as large when there are more vectors."""
+    return max(1, math.ceil(math.log2(max(vectors, 1) / CROWD)))
+
+
+def key_count(bits: int) -> int:
+    """Keys of ``bits`` signs needed so that a pair at the limit shares one but for the chance ``MISSED``."""
+    same = (1 - np.arccos(LIMIT) / np.pi) ** bits
     return int(np.ceil(np.log(MISSED) / np.log(1 - same)))
 
 
-def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _keyed(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
     """Each usable vector's class id, unit vector in double precision and keys."""
+    count = key_count(bits)
     for batch in batches:
         usable, units = [], []
         for value in batch.column(1):
@@ -59,10 +67,9 @@ def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = {len(unit) for unit in units if unit is not None}
         for size in sizes:
             at = [place for place, unit in enumerate(units) if unit is not None and len(unit) == size]
-            count = key_count()
             signs = np.stack([units[place] for place in at]) @ _rotations(
-                size, 1, -(-count * KEY_BITS // size))[:, :count * KEY_BITS] > 0
-            numbers = signs.reshape(len(at), count, KEY_BITS) @ (1 << np.arange(KEY_BITS))
+                size, 1, -(-count * bits // size))[:, :count * bits] > 0
+            numbers = signs.reshape(len(at), count, bits) @ (1 << np.arange(bits))
             for place, row in zip(at, numbers):
                 keys[place] = row.astype(np.int32)
         held = [None if unit is None else unit.tobytes() for unit in units]
@@ -145,8 +152,9 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
     holds a null or a non-finite number, links with nothing; vectors of different lengths don't
     link.  ``component_id`` is the smallest ``vec_id`` that links lead to.
     """
+    bits = key_bits(vectors.count())
     rows = checkpointed(vectors.select("vec_id", F.col("embedding").cast("array<double>")).mapInArrow(
-        _keyed, "vec_id long, unit binary, keys array<int>").withColumn(
+        lambda batches: _keyed(batches, bits), "vec_id long, unit binary, keys array<int>").withColumn(
         "class", F.when(F.col("unit").isNotNull(), F.xxhash64("unit"))))
     classes = checkpointed(rows.where("class is not null").groupBy("class").agg(
         F.count("*").alias("copies"), F.first("unit").alias("unit"), F.first("keys").alias("keys")))
