@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 WINDOW = np.uint64(0xD6E8FEB86659FD93)
+SECOND_WINDOW = np.uint64(0xA0761D6478BD642F)
 
 WHITE_SPACE = bytes([0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 
@@ -55,15 +56,18 @@ class Words:
     first: np.ndarray
     """Index of each text's first word; one more entry than there are texts."""
 
-    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """First word and hash of every run of ``size`` words that lies within one text."""
+    def windows(self, size: int, factor: np.uint64 = WINDOW) -> tuple[np.ndarray, np.ndarray]:
+        """First word and hash of every run of ``size`` words that lies within one text.
+
+        Hashes by another odd ``factor`` are independent ones of the same runs.
+        """
         count = len(self.hash) - size + 1
         if count <= 0:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
         at = np.flatnonzero(self.text[:count] == self.text[size - 1:])
         total = self.hash[:count].copy()
         for step in range(1, size):
-            total *= WINDOW
+            total *= factor
             total += self.hash[step:step + count]
         return at, mixed(total[at])
 

@@ -16,6 +16,7 @@ that very many documents share sends a few hashes a batch.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,15 +26,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.llm.graph import checkpointed, with_texts
-from threadlens.llm.hashing import texts_in_slices, utf8, words
+from threadlens.llm.hashing import SECOND_WINDOW, texts_in_slices, utf8, words
 from threadlens.llm.sieve import Sieve
 
 WINDOW = 13
 BLOCK = (WINDOW + 1) // 2
 """The longest block of which every window holds a whole one."""
 
-_BLOCK_BYTES, _WINDOW_BYTES = 5, 7
-"""Bytes sent of a hash besides those that choose its shard; equal blocks are only a first hint."""
+SHARD_BYTES = 32 << 20
+"""Text whose runs one shard compares, on average."""
+
+_BLOCK_BYTES, _WINDOW_BYTES = 4, 8
+"""Bytes sent of a hash.  A second hash chooses the shard, so runs are equal only if that agrees too.
+
+Equal blocks are only a first hint: in a shard of this size four bytes mistake one run in some thousand.
+"""
 
 _PACKET = "shard int, known boolean, hashes binary, places binary, counts binary, ids binary, rows binary"
 Settle = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -112,18 +119,19 @@ def _dealt(shards: int, size: int, sent: int, settle: Settle):
                 ids, rows = (batch.column(column).slice(begin, len(part)).to_numpy() for column in (0, 1))
                 found = words(part)
                 at, hashed = found.windows(size)
+                _, second = found.windows(size, SECOND_WINDOW)
                 once = np.zeros(len(part), bool)
                 once[np.unique(rows, return_index=True)[1]] = True
                 wanted = once[found.text[at]]
                 if batch.num_columns > 3:
                     wanted &= _near_anchors(at, found.first, batch.column(3).slice(begin, len(part)))
-                at, hashed = at[wanted], hashed[wanted]
+                at, hashed, second = at[wanted], hashed[wanted], second[wanted]
                 if not len(at):
                     continue
                 text = found.text[at]
                 places = at - found.first[text]
                 known, needed = settle(hashed, ids[text], places)
-                shard = (hashed >> np.uint64(48)).astype(np.int64) * shards >> 16
+                shard = ((second >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
                 out = [*packets(shard[needed], False, hashed[needed], places[needed], text[needed], ids, rows),
                        *packets((rows[text] % shards)[known], True, hashed[known], places[known], text[known],
                                 ids, rows)]
@@ -185,9 +193,8 @@ def _gathered(table: pa.Table) -> pa.Table:
         pa.array(np.append(begins, len(rows)).astype(np.int32)), pa.array(places.astype(np.int32)))})
 
 
-def _compared(texts: DataFrame, size: int, sent: int, settle: Settle) -> DataFrame:
+def _compared(texts: DataFrame, shards: int, size: int, sent: int, settle: Settle) -> DataFrame:
     """``row, places`` of the runs of ``size`` words that ``settle`` picks, one row for each text with any."""
-    shards = 2 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (texts.mapInArrow(_dealt(shards, size, sent, settle), _PACKET)
             .groupBy("shard").applyInArrow(_settled(shards, sent, settle), "part long, rows binary, places binary")
             .groupBy("part").applyInArrow(_gathered, "row long, places array<int>"))
@@ -234,11 +241,13 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     Rows with the same ``doc_id`` are not earlier than each other; other columns are ignored.
     """
     documents = with_texts(documents).select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text")
-    anchors = checkpointed(_compared(documents.where("doc_id is not null"), BLOCK, _BLOCK_BYTES, _anchors))
+    volume = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = math.ceil(volume / SHARD_BYTES) or 1
+    anchors = checkpointed(_compared(documents.where("doc_id is not null"), shards, BLOCK, _BLOCK_BYTES, _anchors))
     anchored, schema = Sieve(anchors, "row"), "doc_id long, row long, text string"
     touched = documents.mapInArrow(_split_by(anchored, True), schema)
     later = _compared(touched.join(anchors, "row", "left").select("doc_id", "row", "text", "places"),
-                      WINDOW, _WINDOW_BYTES, _later)
+                      shards, WINDOW, _WINDOW_BYTES, _later)
     clean = (documents.mapInArrow(_split_by(anchored, False), schema)
              .select("doc_id", "text", F.lit(None).cast("array<int>").alias("places")))
     return (touched.join(later, "row", "left").select("doc_id", "text", "places").unionByName(clean)
