@@ -149,6 +149,26 @@ def test_near_vectors_equal_brute_force(spark):
     assert all(found[number]["n_links"] == 0 and found[number]["kept"] for number in range(100, 105))
 
 
+def test_comparisons_of_vectors_grow_slower_than_their_pairs():
+    def comparisons(vectors):
+        bits = embeddings.key_bits(vectors)
+        return vectors ** 2 * embeddings.key_count(bits) / 2 ** bits
+
+    assert all(comparisons(4 * vectors) < 7 * comparisons(vectors) for vectors in (5000, 20_000, 10 ** 6, 10 ** 9))
+
+
+def test_long_keys_miss_few_near_vectors(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "CROWD", 8)
+    random = np.random.default_rng(14)
+    base = np.linalg.qr(random.standard_normal((500, 64, 2)))[0]
+    # Pairs of vectors at a cosine just over the limit.
+    vectors = np.concatenate([base[:, :, 0], base @ [0.901, np.sqrt(1 - 0.901 ** 2)]])
+    found = embeddings.near_vectors(spark.createDataFrame(
+        [(number, vector.tolist()) for number, vector in enumerate(vectors)], "vec_id long, embedding array<double>"))
+    assert embeddings.key_bits(len(vectors)) == 7
+    assert found.where("n_links > 0").count() >= 0.99 * len(vectors)
+
+
 def test_chains_of_near_vectors_stay_whole(spark):
     random = np.random.default_rng(8)
     rows = []
