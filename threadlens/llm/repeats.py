@@ -33,7 +33,7 @@ WINDOW = 13
 BLOCK = (WINDOW + 1) // 2
 """The longest block of which every window holds a whole one."""
 
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 14 << 20
 """Text whose runs one shard compares, on average."""
 
 _BLOCK_BYTES, _WINDOW_BYTES = 4, 8
