@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from threadlens import streaming
 from threadlens.operators.cleaning import clean_comments as _clean_comments
 from threadlens.operators.cleaning import clean_stories as _clean_stories
-from threadlens.plans import approx, audits, extracts, foundations, learning, reports, suites, threads, trends, users
+from threadlens.plans import approx, audits, extracts, foundations, learning, refresh, reports, significance, suites
+from threadlens.plans import threads, trends, users
 from threadlens.plans.reports import Report
 from threadlens.schemas import PAIR_EXTRACT, STORIES
 from threadlens.session import join_path, lasting_folder, report_folder, report_format
@@ -23,7 +24,7 @@ from threadlens.sources.extracts import load_story_extract as load_story_lines
 from threadlens.sources.extracts import quarantine_extract_lines as quarantine_lines
 from threadlens.sources.extracts import read_jsonl
 from threadlens.sources.sinks import next_version, write_jsonl, write_jsonl_batches, write_report
-from threadlens.sources.tables import read_comments, read_lines, read_stories, scan_table, table_path
+from threadlens.sources.tables import NEEDED, read_comments, read_lines, read_stories, scan_table, table_path
 from threadlens.streaming.jobs import as_glob
 
 
@@ -566,3 +567,31 @@ def repost_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many items of a fresh load are repeated, unusable or detached from their thread."""
     return audits.load_audit(read_stories(spark, data_dir), read_comments(spark, data_dir))
+
+
+def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each user posts, how it scores, where they link, when they are active and how often answered."""
+    return users.user_profiles(read_stories(spark, data_dir), read_comments(spark, data_dir))
+
+
+def significant_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words, sites, authors and posting times whose scores differ by more than chance explains."""
+    return significance.significant_scores(read_stories(spark, data_dir))
+
+
+def discussion_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that tell each discussion from the others."""
+    return threads.discussion_keywords(read_comments(spark, data_dir), read_stories(spark, data_dir))
+
+
+def refresh_comment_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three comment reports, brought up to date with the comments posted since the last load.
+
+    In a named run the first call loads all comments, and later ones only take in new comments.
+    """
+    folder = lasting_folder(spark, "reports", "refresh_comment_reports")
+    stories, fmt = read_stories(spark, data_dir), report_format(spark)
+    if not refresh.is_loaded(spark, folder):
+        refresh.take_in(read_comments(spark, data_dir), stories, folder, fmt)
+    since = scan_table(spark, table_path(data_dir, "comment_feed"), "comments", NEEDED)
+    return refresh.take_in(since, stories, folder, fmt)

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.buckets import score_bucket
 from threadlens.functions.calendar import calendar_parts
-from threadlens.operators.cleaning import clean_comments, clean_stories
+from threadlens.functions.text import default_stop_words, tokens
+from threadlens.operators.cleaning import clean_comments, clean_stories, usable_stories
 from threadlens.operators.stats import group_stats, top_n_per_group
 from threadlens.operators.trees import reading_order, resolve_roots
+from threadlens.session import materialized
 
 
 def comment_root_story(comments: DataFrame, stories: DataFrame) -> DataFrame:
@@ -121,3 +123,33 @@ def daily_digest(comments: DataFrame, stories: DataFrame, n: int = 10,
     drawn = counts.join(clean_stories(stories, ["title", "url"]), F.col("root_id") == F.col("id"))
     ranked = top_n_per_group(drawn, ["date"], [F.desc("comments"), F.asc("id")], n)
     return ranked.select("date", F.col("rank").cast("int").alias("rank"), "id", "title", "url", "comments")
+
+
+def discussion_keywords(comments: DataFrame, stories: DataFrame, n: int = 10,
+                        roots: DataFrame | None = None) -> DataFrame:
+    """The ``n`` words that set the clean comments of each clean story's thread apart from all others.
+
+    A word weighs the more, the more comments of the thread hold it and the rarer it is elsewhere;
+    words no more frequent than elsewhere are left out.  Repeats within a comment do not count.
+    Words are counted for each thread first, and the counts are written down, so that a word found
+    nearly everywhere can be split when its total is joined to them.
+    """
+    roots = comment_root_story(comments, stories) if roots is None else roots
+    of_clean = roots.where("root_id is not null").join(
+        usable_stories(stories).select(F.col("id").alias("root_id")), "root_id", "left_semi")
+    texts = clean_comments(comments, ["text"]).join(of_clean.select("id", "root_id"), "id")
+    # The empty word stands for the comment itself, so that one pass counts both.
+    words = F.array_append(F.array_except(tokens("text"), F.array(*map(F.lit, default_stop_words()))), F.lit(""))
+    counts = materialized(texts.select("root_id", F.explode(words).alias("word"))
+                          .groupBy("root_id", "word").agg(F.count("*").alias("comments")))
+    sizes = materialized(counts.where("word = ''").select("root_id", F.col("comments").alias("size")))
+    everything = sizes.agg(F.sum("size")).first()[0] or 0
+    totals = materialized(counts.where("word != ''").groupBy("word").agg(F.sum("comments").alias("total")))
+    share = F.col("comments").cast("decimal(19,0)") * F.lit(everything)
+    expected = F.col("total").cast("decimal(19,0)") * F.col("size")
+    weighted = (counts.join(totals, "word").join(sizes, "root_id").where(share > expected)
+                .withColumn("weight", F.col("comments") * F.log(share.cast("double") / expected.cast("double"))))
+    # Weights that are equal but for rounding are ties.
+    ranked = top_n_per_group(weighted, ["root_id"], [F.desc(F.round("weight", 9)), F.asc("word")], n)
+    return ranked.select(F.col("root_id").alias("id"), F.col("rank").cast("int").alias("rank"), "word", "comments",
+                         "weight")

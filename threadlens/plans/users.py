@@ -1,4 +1,4 @@
-"""The forum's users: who has influence, and who stays."""
+"""The forum's users: what they do, who has influence, and who stays."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions.calendar import calendar_parts
-from threadlens.operators.cleaning import clean_comments, usable_comments, usable_stories
+from threadlens.functions.links import with_domain
+from threadlens.operators.cleaning import clean_comments, clean_stories, usable_comments, usable_stories
 from threadlens.session import materialized
 
 STEPS = 6
@@ -111,3 +112,32 @@ def user_retention(stories: DataFrame, comments: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("users"))
             .select(F.floor(F.col("joined") / 12).cast("int").alias("year"), (F.pmod("joined", F.lit(12)) + 1).alias("month"),
                     "months_later", "users"))
+
+
+def user_profiles(stories: DataFrame, comments: DataFrame) -> DataFrame:
+    """One row per user with a clean story or comment, as a forum's user page shows it.
+
+    Posts are first added up for each user and hour of the day (UTC), so a very busy user comes to a
+    few rows per task.  Equal counts of hours or domains go to the smaller one, equal scores to the
+    older id.
+    """
+    posted = clean_stories(stories, ["author", "time", "score", "url"]).where("author is not null")
+    wrote = clean_comments(comments, ["author", "time"]).where("author is not null")
+    best = F.when(F.col("score").isNotNull(), F.struct("score", (-F.col("id")).alias("older")))
+    posts = (posted.select("author", "time", F.lit(1).alias("story"), "score", best.alias("best"))
+             .unionByName(wrote.select("author", "time", F.lit(0).alias("story")), allowMissingColumns=True))
+    by_hour = (posts.groupBy("author", calendar_parts("time")["hour"].alias("hour"))
+               .agg(F.count("*").alias("posts"), F.sum("story").alias("stories"), F.sum("score").alias("points"),
+                    F.max("best").alias("best"), F.min("time").alias("first"), F.max("time").alias("last")))
+    hour = F.min(F.when(F.col("hour").isNotNull(), F.struct((-F.col("posts")).alias("rare"), "hour")))["hour"]
+    profiles = by_hour.groupBy("author").agg(
+        F.sum("stories").alias("stories"), F.sum(F.col("posts") - F.col("stories")).alias("comments"),
+        F.coalesce(F.sum("points"), F.lit(0)).alias("points"), (-F.max("best")["older"]).alias("best_story"),
+        F.min("first").alias("first_active"), F.max("last").alias("last_active"), hour.alias("hour"))
+    domains = (with_domain(posted).groupBy("author", "domain").agg((-F.count("*")).alias("rare"))
+               .groupBy("author").agg(F.min(F.struct("rare", "domain"))["domain"].alias("domain")))
+    answered = (reply_counts(stories, comments).groupBy(F.col("target").alias("author"))
+                .agg(F.sum("replies").alias("replies")))
+    return (profiles.join(domains, "author", "left").join(answered, "author", "left")
+            .select("author", "stories", "comments", "points", "best_story", "domain", "first_active", "last_active",
+                    "hour", F.coalesce("replies", F.lit(0)).alias("replies")))
