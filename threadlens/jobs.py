@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from threadlens import streaming
 from threadlens.operators.cleaning import clean_comments as _clean_comments
 from threadlens.operators.cleaning import clean_stories as _clean_stories
-from threadlens.plans import approx, audits, extracts, foundations, learning, refresh, reports, significance, suites
-from threadlens.plans import threads, trends, users
+from threadlens.plans import approx, audits, effects, extracts, foundations, learning, refresh, reports
+from threadlens.plans import significance, suites, threads, trends, users
 from threadlens.plans.reports import Report
 from threadlens.schemas import PAIR_EXTRACT, STORIES
 from threadlens.session import join_path, lasting_folder, report_folder, report_format
@@ -579,6 +579,11 @@ def significant_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return significance.significant_scores(read_stories(spark, data_dir))
 
 
+def score_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much each title word, site, author, year and hour multiplies a story's score by itself."""
+    return effects.score_effects(read_stories(spark, data_dir))
+
+
 def discussion_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words that tell each discussion from the others."""
     return threads.discussion_keywords(read_comments(spark, data_dir), read_stories(spark, data_dir))
