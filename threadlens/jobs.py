@@ -103,12 +103,14 @@ def _story_report(spark: SparkSession, data_dir: str, report: Report) -> DataFra
 
 def text_trigram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score statistics per three-word phrase of story bodies, most frequent first."""
-    return _story_report(spark, data_dir, reports.TEXT_TRIGRAMS)
+    stories = read_stories(spark, data_dir)
+    return _saved(spark, reports.TEXT_TRIGRAMS, reports.text_trigram_scores(stories), text_tasks(stories, "text"))
 
 
 def title_trigram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score statistics per three-word phrase of story titles, most frequent first."""
-    return _story_report(spark, data_dir, reports.TITLE_TRIGRAMS)
+    stories = read_stories(spark, data_dir)
+    return _saved(spark, reports.TITLE_TRIGRAMS, reports.title_trigram_scores(stories), text_tasks(stories, "title"))
 
 
 def text_word_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,9 +178,9 @@ def comment_word_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comment_trigram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of the stories on which each phrase is used in direct comments."""
-    result = reports.comment_trigram_scores(read_stories(spark, data_dir),
-                                            read_comments(spark, data_dir))
-    return _saved(spark, reports.COMMENT_TRIGRAMS, result)
+    comments = read_comments(spark, data_dir)
+    result = reports.comment_trigram_scores(read_stories(spark, data_dir), comments)
+    return _saved(spark, reports.COMMENT_TRIGRAMS, result, text_tasks(comments, "text"))
 
 
 def hourly_mean_score(spark: SparkSession, data_dir: str) -> DataFrame:
