@@ -22,3 +22,8 @@ def small_tasks(spark, monkeypatch):
 def test_sorted_phrases_are_dealt_by_volume_of_text(spark, sf0001, small_tasks):
     assert jobs.comment_trigram_scores(spark, sf0001).rdd.getNumPartitions() > 8
     assert spark.conf.get(PARTS) == "8"
+
+
+def test_suite_is_dealt_by_volume_of_text(spark, sf0001, small_tasks):
+    files = jobs.run_reports(spark, sf0001).inputFiles()
+    assert sum("scores_by_comment_trigrams" in name for name in files) > 8

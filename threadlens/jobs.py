@@ -269,16 +269,16 @@ def quarantine_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def story_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the story extract and save all twelve story reports under the run's folder."""
-    root = report_folder(spark, "story_report_suite")
-    return suites.story_report_suite(read_lines(spark, data_dir, "story_lines"), root,
-                                     report_format(spark))
+    root, lines = report_folder(spark, "story_report_suite"), read_lines(spark, data_dir, "story_lines")
+    with dealt_to(spark, text_tasks(lines, "line")):
+        return suites.story_report_suite(lines, root, report_format(spark))
 
 
 def comment_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the pair export and save the three comment reports under the run's folder."""
-    root = report_folder(spark, "comment_report_suite")
-    return suites.comment_report_suite(read_lines(spark, data_dir, "pair_lines"), root,
-                                       report_format(spark))
+    root, lines = report_folder(spark, "comment_report_suite"), read_lines(spark, data_dir, "pair_lines")
+    with dealt_to(spark, text_tasks(lines, "line")):
+        return suites.comment_report_suite(lines, root, report_format(spark))
 
 
 def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,8 +287,8 @@ def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     story_rows = _clean_stories(stories, ["score", "time", "title", "url", "text", "descendants",
                                           "author"])
     pairs = foundations.story_comment_pairs(stories, comments, ["score"], ["author", "text"])
-    return suites.run_reports(story_rows, pairs, report_folder(spark, "run_reports"),
-                              report_format(spark))
+    with dealt_to(spark, _forum_text_tasks(stories, comments)):
+        return suites.run_reports(story_rows, pairs, report_folder(spark, "run_reports"), report_format(spark))
 
 
 def export_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
