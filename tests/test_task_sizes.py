@@ -24,6 +24,10 @@ def test_sorted_phrases_are_dealt_by_volume_of_text(spark, sf0001, small_tasks):
     assert spark.conf.get(PARTS) == "8"
 
 
+def test_pooled_phrases_are_dealt_by_volume_of_text(spark, sf0001, small_tasks):
+    assert len(jobs.all_text_trigram_scores(spark, sf0001).inputFiles()) > 8
+
+
 def test_suite_is_dealt_by_volume_of_text(spark, sf0001, small_tasks):
     files = jobs.run_reports(spark, sf0001).inputFiles()
     assert sum("scores_by_comment_trigrams" in name for name in files) > 8

@@ -349,8 +349,9 @@ def top_domains_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_text_trigram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score statistics per phrase over titles, bodies and direct comments together."""
-    return trends.all_text_trigram_scores(read_stories(spark, data_dir),
-                                          read_comments(spark, data_dir))
+    stories, comments = read_stories(spark, data_dir), read_comments(spark, data_dir)
+    with dealt_to(spark, _forum_text_tasks(stories, comments)):
+        return materialized(trends.all_text_trigram_scores(stories, comments))
 
 
 def direct_comment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
