@@ -222,6 +222,24 @@ def test_lines_of_several_templates_with_the_same_beginning_go(spark):
     assert {row["doc_id"]: row["text"] for row in kept} == {number: text.split("\n")[0] for number, text in rows}
 
 
+def test_texts_that_keep_their_lines_are_not_shuffled(spark):
+    footer = " ".join(prose(75, 12))
+    rows = [(number, " ".join(prose(500 + number, 30)) + f"\n{footer}" * (number < 12)) for number in range(40)]
+    documents = spark.createDataFrame(spark.sparkContext.parallelize(rows, 4), "doc_id long, text string")
+    before = {row[0]: row[1] for row in documents.select("doc_id", F.spark_partition_id()).collect()}
+    broadcast = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(broadcast)
+    spark.conf.set(broadcast, "-1")
+    try:
+        found = line_templates.without_boilerplate(documents).select(
+            "doc_id", "text", "dropped_lines", F.spark_partition_id().alias("part")).collect()
+    finally:
+        spark.conf.set(broadcast, usual)
+    assert {row["doc_id"]: row["text"] for row in found} == {number: text.split("\n")[0] for number, text in rows}
+    assert {row["doc_id"]: row["part"] for row in found if not row["dropped_lines"]} == {
+        number: part for number, part in before.items() if number >= 12}
+
+
 def test_noise_is_rejected_and_trusted_text_is_not(spark):
     random = np.random.default_rng(5)
     rows = [(number, " ".join(random.choice(BASE[:40], 80)), "en") for number in range(60)]

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.llm.graph import with_texts
@@ -117,7 +117,10 @@ def _without_copies(parsed: DataFrame, texts: DataFrame) -> DataFrame:
     recurring = parsed.join(_recurring(parsed, "leaf", "template"), ["leaf", "template"])
     covered = (recurring.select("row", "line", "size").distinct()
                .groupBy(F.col("row").alias("_row")).agg(F.sum("size").alias("_size")))
-    suspects = materialized(texts.join(materialized(covered), "_row").where(2 * F.col("_size") >= F.octet_length("text"))
+    sizes = texts.select("_row", F.octet_length("text").alias("_whole"))
+    mostly = materialized(sizes.join(materialized(covered), "_row").where(2 * F.col("_size") >= F.col("_whole"))
+                          .select("_row").distinct())
+    suspects = materialized(texts.where(Sieve(mostly, "_row").may_hold("_row")).join(mostly, "_row", "left_semi")
                             .select(F.col("_row").alias("doc_id"), "text").distinct())
     parsed = parsed.withColumn("own", F.col("row"))
     if suspects.isEmpty():
@@ -137,8 +140,8 @@ def without_boilerplate(documents: DataFrame) -> DataFrame:
     documents = with_texts(documents).drop("dropped_lines")
     names = documents.columns
     # Columns travel as one, so that none can clash with those made here.
-    documents = documents.select(F.struct(*names).alias("document"), "text", F.xxhash64("text").alias("_row"))
-    texts = documents.select("_row", "text")
+    documents = documents.select(F.struct(*names).alias("document"), F.xxhash64("text").alias("_row"))
+    texts = documents.select("_row", F.col("document")["text"].alias("text"))
     leaves = materialized(_recurring(texts.mapInArrow(
         lambda batches: _leaves(batches, None), "row long, leaf long"), "leaf"))
     wanted = Sieve(leaves, "leaf")
@@ -149,8 +152,15 @@ def without_boilerplate(documents: DataFrame) -> DataFrame:
     boilerplate = parsed.join(_recurring(parsed, "leaf", "template"), ["leaf", "template"])
     dropped = materialized(boilerplate.groupBy(F.col("own").alias("_row")).agg(
         F.collect_set("line").alias("_lines")))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, at: ~F.array_contains("_lines", at)), "\n")
-    columns = [F.when(F.col("_lines").isNotNull(), kept).otherwise(F.col("text")).alias("text")
-               if name == "text" else F.col("document")[name].alias(name) for name in names]
-    count = F.when(F.col("_lines").isNotNull(), F.size("_lines")).otherwise(0).alias("dropped_lines")
-    return documents.join(dropped, "_row", "left").select(*columns, count)
+    text = F.col("document")["text"]
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, at: ~F.array_contains("_lines", at)), "\n")
+
+    def columns(text: Column, count: Column) -> list[Column]:
+        return [*((text if name == "text" else F.col("document")[name]).alias(name) for name in names),
+                count.cast("int").alias("dropped_lines")]
+
+    # Texts that keep all their lines are most of the volume, and stay where they are.
+    shortened = Sieve(dropped, "_row").may_hold("_row")
+    cut = documents.where(shortened).join(dropped, "_row", "left").select(*columns(
+        F.when(F.col("_lines").isNotNull(), kept).otherwise(text), F.coalesce(F.size("_lines"), F.lit(0))))
+    return documents.where(~shortened).select(*columns(text, F.lit(0))).unionByName(cut)

@@ -161,7 +161,7 @@ def _row_id(documents: DataFrame) -> Column:
 
 def _arrays(documents: DataFrame, classes: DataFrame, keyed: DataFrame) -> DataFrame:
     """``class, elements`` of every class that shares a key, read from one of its documents."""
-    readers = materialized(classes.join(keyed.select("class").distinct(), "class", "left_semi").select("class", "row"))
+    readers = materialized(classes.join(keyed, "class", "left_semi").select("class", "row"))
     return materialized(
         documents.select(_row_id(documents).alias("row"), "text")
         .mapInArrow(_arrays_of(Sieve(readers, "row")), "row long, elements binary")
@@ -186,6 +186,7 @@ def _near_one(keyed: DataFrame, classes: DataFrame, blocks: int) -> DataFrame:
 
     Every class is a group of its own so far.
     """
+    keyed = keyed.select("class", F.explode("keys").alias("key"))
     shared = materialized(keyed.groupBy("key").agg(F.min("class").alias("a"), F.max("class").alias("last")).where("a < last"))
     pairs = (keyed.join(shared.select("key", "a"), "key").where("a < class")
              .select("a", F.col("a").alias("a_group"), F.col("class").alias("b"), F.col("class").alias("b_group")))
@@ -207,9 +208,9 @@ def _near_largest(keyed: DataFrame, classes: DataFrame, groups: DataFrame, block
 
 
 def _grouped(keyed: DataFrame, groups: DataFrame) -> DataFrame:
-    """``keyed`` with the group that each class belongs to so far."""
+    """``key, class, group`` for each key of a class, with the group that it belongs to so far."""
     return (keyed.join(groups.withColumnRenamed("node", "class"), "class", "left")
-            .select("key", "class", F.coalesce("component", "class").alias("group")))
+            .select(F.explode("keys").alias("key"), "class", F.coalesce("component", "class").alias("group")))
 
 
 def _partners(pairs: DataFrame, classes: DataFrame, blocks: int) -> DataFrame:
@@ -308,7 +309,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
              F.first("keys").alias("keys"), F.first("signature").alias("signature")))
     keyed = classes.select("class", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    keyed = materialized(keyed.join(shared, "key"))
+    keyed = materialized(keyed.join(shared, "key").groupBy("class").agg(F.collect_list("key").alias("keys")))
     held = classes.agg(F.sum("n_shingles")).first()[0] or 0
     blocks = math.ceil(held / BLOCK) or 1
     arrays = _arrays(documents, classes, keyed)

@@ -7,7 +7,8 @@ two megabytes however many ids it was built from; with very many it only skips f
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 1 << 24
@@ -27,3 +28,7 @@ class Sieve:
         """For each id, False only if it is certainly not in the set."""
         place = ids.astype(np.int64) % BITS
         return (self.words[place >> 6] >> (place & 63)) & 1 == 1
+
+    def may_hold(self, column: str) -> Column:
+        """``holds`` for the ids in ``column``; only they are handed to Python, not the rest of a row."""
+        return F.pandas_udf(lambda ids: pd.Series(self.holds(ids.to_numpy())), "boolean")(F.col(column))
