@@ -193,24 +193,31 @@ def _near_one(keyed: DataFrame, classes: DataFrame, blocks: int) -> DataFrame:
     return _partners(pairs, classes, blocks)
 
 
-def _near_largest(keyed: DataFrame, classes: DataFrame, groups: DataFrame, blocks: int) -> DataFrame:
+def _near_largest(grouped: DataFrame, classes: DataFrame, blocks: int) -> DataFrame:
     """One member of each key's largest group with the classes outside it that may link to it."""
-    grouped = _grouped(keyed, groups)
     largest = (grouped.groupBy("key", "group")
                .agg(F.count("*").alias("n"), F.min_by("class", F.xxhash64("class")).alias("a"))
-               .groupBy("key").agg(F.max_by(F.struct("group", "a"), F.struct("n", "group")).alias("of"),
-                                   F.count("*").alias("groups"))
-               .where("groups > 1"))
-    pairs = (grouped.join(materialized(largest.select("key", "of")), "key").where("group != of.group")
+               .groupBy("key").agg(F.max_by(F.struct("group", "a"), F.struct("n", "group")).alias("of")))
+    pairs = (grouped.join(materialized(largest), "key").where("group != of.group")
              .select(F.col("of.a").alias("a"), F.col("of.group").alias("a_group"), F.col("class").alias("b"),
                      F.col("group").alias("b_group")))
     return _partners(pairs, classes, blocks)
 
 
 def _grouped(keyed: DataFrame, groups: DataFrame) -> DataFrame:
-    """``key, class, group`` for each key of a class, with the group that it belongs to so far."""
+    """``keyed`` with the ``group`` that each class belongs to so far."""
     return (keyed.join(groups.withColumnRenamed("node", "class"), "class", "left")
-            .select(F.explode("keys").alias("key"), "class", F.coalesce("component", "class").alias("group")))
+            .withColumn("group", F.coalesce("component", "class")).drop("component"))
+
+
+def _divided(grouped: DataFrame) -> DataFrame:
+    """``key, class, group`` of the keys whose classes lie in several groups.
+
+    The classes of all other keys are linked already, so no later step needs them.
+    """
+    several = (grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+               .where("low < high").select("key"))
+    return materialized(grouped.join(materialized(several), "key"))
 
 
 def _partners(pairs: DataFrame, classes: DataFrame, blocks: int) -> DataFrame:
@@ -261,18 +268,15 @@ def _tiles_of(blocks: int):
     return tiles
 
 
-def _across_groups(keyed: DataFrame, classes: DataFrame, groups: DataFrame, blocks: int) -> DataFrame:
+def _across_groups(grouped: DataFrame, classes: DataFrame, blocks: int) -> DataFrame:
     """Partners that share a key and may link but lie in different groups so far: ``a, group, block, others``.
 
     A tile holds up to some thousand classes of one key and of neighbouring size bands, and all
     those of the key that lie outside its largest group.
     """
-    grouped = _grouped(keyed, groups)
     sizes = grouped.groupBy("key", "group").agg(F.count("*").alias("n"))
     mixed_keys = (sizes.groupBy("key").agg(F.max_by("group", F.struct("n", "group")).alias("largest"),
-                                           F.count("*").alias("groups"),
-                                           F.ceil(F.sum("n") / TILE).cast("int").alias("tiles"))
-                  .where("groups > 1"))
+                                           F.ceil(F.sum("n") / TILE).cast("int").alias("tiles")))
     members = materialized(
         grouped.join(mixed_keys, "key").join(classes.select("class", "n_shingles", "signature"), "class")
         .withColumn("band", F.floor(F.log("n_shingles") / math.log(100 / SIMILAR)))
@@ -284,7 +288,7 @@ def _across_groups(keyed: DataFrame, classes: DataFrame, groups: DataFrame, bloc
              .withColumn("band", F.explode(F.expr("array(band - 1, band, band + 1)")))
              .withColumn("own", F.explode(F.expr("sequence(0, tiles - 1)")))
              .select(F.xxhash64("key", "band", "own").alias("tile"), *columns, F.lit(True).alias("apart")))
-    bundles = 4 * int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bundles = 4 * int(grouped.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (near.unionByName(apart).groupBy(F.pmod("tile", F.lit(bundles)).alias("bundle"))
             .applyInArrow(_tiles_of(blocks), "a long, group long, block int, "
                                               "others array<struct<class:long,group:long>>")
@@ -315,9 +319,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     arrays = _arrays(documents, classes, keyed)
     links = _links(_near_one(keyed, classes, blocks), arrays, blocks)
     groups = connected_components(links, "a", "b")
-    links = links.unionByName(_links(_near_largest(keyed, classes, groups, blocks), arrays, blocks))
+    grouped = materialized(_grouped(keyed, groups).select(F.explode("keys").alias("key"), "class", "group"))
+    apart = _divided(grouped)
+    links = links.unionByName(_links(_near_largest(apart, classes, blocks), arrays, blocks))
     groups = connected_components(links, "a", "b")
-    links = links.unionByName(_links(_across_groups(keyed, classes, groups, blocks), arrays, blocks))
+    apart = _divided(materialized(_grouped(apart.drop("group"), groups)))
+    links = links.unionByName(_links(_across_groups(apart, classes, blocks), arrays, blocks))
     groups = connected_components(links, "a", "b")
     placed = (described.select("doc_id", "class", "n_shingles")
               .join(groups.withColumnRenamed("node", "class"), "class", "left")

@@ -26,6 +26,8 @@ OUTPUT_ROOT_KEY = "spark.threadlens.output.dir"
 RUN_KEY = "spark.threadlens.run"
 # Session key naming the file format of saved reports (json, json.gz, parquet, ...).
 REPORT_FORMAT_KEY = "spark.threadlens.report.format"
+# Spark's setting for removing a query's shuffle files when it ends.
+SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Text whose phrases one task takes apart: each letter comes back as about thirty bytes of counts.
 TEXT_PER_TASK = 8 << 20
@@ -89,11 +91,20 @@ def materialized(df: DataFrame, by: str | None = None) -> DataFrame:
 
     Like a checkpoint it ends the lineage, so a lost executor costs no more than the present step.
     Unlike one it tells Spark the true size: estimates of a checkpoint are those of the plan that
-    made it, which loops of joins multiply beyond all bounds.
+    made it, which loops of joins multiply beyond all bounds.  What was shuffled for the table is
+    given back at once; otherwise it would fill the disks until Spark collects its garbage.
     """
     spark = df.sparkSession
     path = join_path(ensure_checkpoint_dir(spark), "tables", uuid.uuid4().hex)
-    df.write.parquet(path, partitionBy=by, compression="zstd")
+    before = spark.conf.get(SHUFFLE_CLEANUP_KEY, None)
+    spark.conf.set(SHUFFLE_CLEANUP_KEY, "true")
+    try:
+        df.write.parquet(path, partitionBy=by, compression="zstd")
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP_KEY)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP_KEY, before)
     return spark.read.schema(df.schema).parquet(path).select(df.columns)
 
 
