@@ -269,6 +269,24 @@ def test_wrong_order_and_repeated_words_are_rejected(spark):
     assert {row["doc_id"] for row in judged.where("not accepted and doc_id >= 300").collect()} == {400, 401, 402}
 
 
+def test_word_pairs_taken_in_parts_score_alike(spark, monkeypatch):
+    vocabulary, random = prose(76, 50), np.random.default_rng(3)
+    rows = [(number, " ".join(random.choice(vocabulary, 30)), "en") for number in range(60)]
+    documents = spark.createDataFrame(rows + rows[:5], "doc_id long, text string, lang string")
+    texts = documents.select(F.col("doc_id").alias("row"), "text")
+
+    def scores(parts):
+        return dict(map(tuple, perplexity.Model(texts.where("row < 40"), parts).score(texts).collect()))
+
+    whole = scores(1)
+    monkeypatch.setattr(perplexity, "HEAD", 20)
+    model = perplexity.Model(texts.where("row < 40"), 4)
+    held = [{row["left"] for row in pairs.select("left").distinct().collect()} for pairs in model.pairs]
+    assert len(held) == 4 and len(set.union(*held)) == sum(map(len, held)) > max(map(len, held))
+    assert dict(map(tuple, model.score(texts).collect())) == pytest.approx(whole, rel=1e-6)
+    assert len(whole) == 60
+
+
 def test_languages_of_held_out_texts(spark, sf0001):
     documents = spark.read.parquet(os.path.join(sf0001, "documents.parquet"))
     learning = documents.where("doc_id % 2 = 0")
